@@ -1,0 +1,28 @@
+"""Gapless sequential ids without a global single-task window."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def sequential_ids(df: DataFrame, group: str, within: Sequence[Column],
+                   id_col: str = "id", start=1) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` in order of ``group``, then ``within``.
+
+    ``row_number`` over one unpartitioned window would pull every row into one
+    task. Instead rows are numbered inside their group (a partitioned window)
+    and each group adds the number of rows of all earlier groups. Those offsets
+    come from a running sum over the per-group counts, one row per group, which
+    is the only single-task step. ``start`` may be a Column (e.g. a scalar
+    subquery holding the current highest id plus one).
+    """
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    w_all = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, F.coalesce(F.sum("_n").over(w_all), F.lit(0)).alias("_offset"))
+    w = Window.partitionBy(group).orderBy(*within)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return (df.withColumn("_local", F.row_number().over(w))
+              .join(offsets, group, "inner")
+              .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local") - 1).cast("bigint"))
+              .drop("_local", "_offset"))
