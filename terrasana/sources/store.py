@@ -26,6 +26,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
+        self.rows = {}
+        self._latest = {}
 
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -42,6 +44,9 @@ class TableStore:
             raise
 
     def latest_version(self, name: str) -> int | None:
+        """Highest committed version; remembered after this store's own commits."""
+        if name in self._latest:
+            return self._latest[name]
         log = self._log(name)
         if log is None:
             return None
@@ -80,6 +85,8 @@ class TableStore:
         if name in self.schemas:
             written = self.spark.read.schema(self.schemas[name]).parquet(path)
         rows = written.count()
+        self.rows[name] = rows
         entry = self.spark.createDataFrame([(version, label, rows)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        self._latest[name] = version
         return written
