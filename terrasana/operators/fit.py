@@ -51,33 +51,6 @@ _OLS_SCHEMA = T.StructType([
 ])
 
 
-def _solve(xs: list, moments: pd.Series) -> pd.DataFrame:
-    p = len(xs)
-    n = int(moments["n"])
-    terms = ["intercept", *xs]
-    empty = pd.DataFrame({"term": terms, "coefficient": [None] * (p + 1),
-                          "n": [n] * (p + 1), "r2": [None] * (p + 1)})
-    if n < p + 1:
-        return empty
-    sxx = np.array([[moments[f"c_{i}_{j}" if i <= j else f"c_{j}_{i}"] for j in range(p)]
-                    for i in range(p)], dtype=float)
-    sxy = np.array([moments[f"c_{i}_y"] for i in range(p)], dtype=float)
-    syy = float(moments["c_y_y"])
-    scale = np.sqrt(np.diag(sxx))
-    if np.any(scale <= 0) or not np.all(np.isfinite(sxx)):
-        return empty
-    corr = sxx / np.outer(scale, scale)
-    if np.linalg.matrix_rank(corr, tol=1e-10) < p:
-        return empty
-    beta = np.linalg.solve(sxx, sxy)
-    means = np.array([moments[f"m_{i}"] for i in range(p)], dtype=float)
-    intercept = float(moments["m_y"] - means @ beta)
-    rss = syy - float(beta @ sxy)
-    r2 = (1.0 - rss / syy) if syy > 0 else None
-    return pd.DataFrame({"term": terms, "coefficient": [intercept, *beta.tolist()],
-                         "n": [n] * (p + 1), "r2": [r2] * (p + 1)})
-
-
 def ols(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     """Ordinary least squares ``y = b0 + sum(b_i * x_i)`` over complete rows.
 
@@ -100,12 +73,40 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     sums.append(F.sum(F.col("y") * F.col("y")).alias("c_y_y"))
     moments = _attach(centred.agg(*sums), means)
 
+    def solve_moments(moments: pd.Series) -> pd.DataFrame:
+        n = int(moments["n"])
+        terms = ["intercept", *xs]
+        empty = pd.DataFrame({"term": terms, "coefficient": [None] * (p + 1),
+                              "n": [n] * (p + 1), "r2": [None] * (p + 1)})
+        if n < p + 1:
+            return empty
+        sxx = np.array([[moments[f"c_{i}_{j}" if i <= j else f"c_{j}_{i}"] for j in range(p)]
+                        for i in range(p)], dtype=float)
+        sxy = np.array([moments[f"c_{i}_y"] for i in range(p)], dtype=float)
+        syy = float(moments["c_y_y"])
+        scale = np.sqrt(np.diag(sxx))
+        if np.any(scale <= 0) or not np.all(np.isfinite(sxx)):
+            return empty
+        corr = sxx / np.outer(scale, scale)
+        if np.linalg.matrix_rank(corr, tol=1e-10) < p:
+            return empty
+        beta = np.linalg.solve(sxx, sxy)
+        means = np.array([moments[f"m_{i}"] for i in range(p)], dtype=float)
+        intercept = float(moments["m_y"] - means @ beta)
+        rss = syy - float(beta @ sxy)
+        r2 = (1.0 - rss / syy) if syy > 0 else None
+        return pd.DataFrame({"term": terms, "coefficient": [intercept, *beta.tolist()],
+                             "n": [n] * (p + 1), "r2": [r2] * (p + 1)})
+
+    # The solver is nested so it travels with the task by value: executors
+    # need numpy and pandas, not this package.
     def solve(batches):
         for pdf in batches:
             for _, row in pdf.iterrows():
-                yield _solve(xs, row)
+                yield solve_moments(row)
 
-    return moments.mapInPandas(solve, _OLS_SCHEMA)
+    schema = _OLS_SCHEMA
+    return moments.mapInPandas(solve, schema)
 
 
 def _attach(sums: DataFrame, means: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from terrasana.functions import kelvin_to_fahrenheit
 from terrasana.operators.latest import latest_per_key
 from terrasana.plans.places import PLACE_KEY, apply_name_overrides, select_largest_places
+from terrasana.sources.outputs import output_path, write_records, write_table
 from terrasana.sources.raw import RawTables
 
 # Months that make up the winter season.
@@ -191,19 +192,29 @@ def climate_month_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_rows(RawTables(spark, tables_dir).climate_normals)
 
 
-def winter_climate_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def winter_climate_means_job(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Writes the winter climate document and the rejected responses with reasons."""
     raw = RawTables(spark, tables_dir)
-    places = select_largest_places(raw.place_records)
-    return winter_means(raw.climate_normals, raw.name_overrides, places)
+    places = write_table(select_largest_places(raw.place_records),
+                         output_path(spark, "selected_places", out_dir))
+    write_table(climate_rejections(raw.climate_normals, places),
+                output_path(spark, "winter_climate_rejected", out_dir))
+    return write_records(winter_means(raw.climate_normals, raw.name_overrides, places),
+                         output_path(spark, "winter_climate", out_dir))
 
 
-def winter_climate_all_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def winter_climate_all_places_job(spark: SparkSession, tables_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return winter_means(raw.climate_normals, raw.name_overrides)
+    return write_table(winter_means(raw.climate_normals, raw.name_overrides),
+                       output_path(spark, "winter_climate_all_places", out_dir))
 
 
-def climate_payload_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(RawTables(spark, tables_dir).climate_normals)
+def climate_payload_quarantine_job(spark: SparkSession, tables_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    return write_table(quarantine(RawTables(spark, tables_dir).climate_normals),
+                       output_path(spark, "climate_quarantine", out_dir))
 
 
 def state_monthly_climate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,15 @@ from terrasana.functions.clock import (
 )
 from terrasana.functions.series import head, mean_of
 from terrasana.operators.latest import latest_per_key
-from terrasana.plans.places import PLACE_KEY, apply_name_overrides, select_largest_places
+from terrasana.plans.places import (
+    PLACE_KEY,
+    apply_name_overrides,
+    latest_place_records,
+    select_largest_places,
+    type_place_records,
+)
 from terrasana.schemas import DAILY_NUMERIC, SUN_MEASURES
+from terrasana.sources.outputs import output_path, write_records, write_table
 from terrasana.sources.raw import RawTables
 
 RESPONSE_ORDER = ["fetched_at", "fetch_id"]
@@ -188,25 +195,53 @@ def temperature_quantiles(responses: DataFrame, accuracy: int = 10000) -> DataFr
                     F.col("q")[2].alias("p90")))
 
 
+def sun_depression_all_places(responses: DataFrame, records: DataFrame,
+                              overrides: DataFrame) -> DataFrame:
+    """Per state: daylight, radiation and depression over every place having both.
+
+    Each place's series means (from its last usable daily series) meet its
+    latest extract record on the exact place key; both sides hold one row per
+    place, so the join is a plain shuffle join without hot keys.
+    """
+    means = series_means(responses, overrides)
+    health = (latest_place_records(type_place_records(records))
+              .where(F.col("depression").isNotNull())
+              .select(*PLACE_KEY, "depression"))
+    return (means.join(health, PLACE_KEY)
+            .groupBy("stateabbr")
+            .agg(F.count(F.lit(1)).alias("places"),
+                 round_half_even(F.avg("sunlight_hours"), 2).alias("sunlight_hours"),
+                 round_half_even(F.avg("rad"), 2).alias("radiation"),
+                 round_half_even(F.avg("depression"), 2).alias("depression")))
+
+
 # Jobs of (spark, tables_dir).
 
-def daily_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return day_rows(RawTables(spark, tables_dir).daily_series)
+def daily_observations_job(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    return write_table(day_rows(RawTables(spark, tables_dir).daily_series),
+                       output_path(spark, "daily_observations", out_dir))
 
 
-def daily_sun_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_sun_means_job(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     places = select_largest_places(raw.place_records)
-    return series_means(raw.daily_series, raw.name_overrides, places)
+    return write_records(series_means(raw.daily_series, raw.name_overrides, places),
+                         output_path(spark, "daily_sun_means", out_dir))
 
 
-def daily_sun_means_all_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_sun_means_all_places_job(spark: SparkSession, tables_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return series_means(raw.daily_series, raw.name_overrides)
+    return write_table(series_means(raw.daily_series, raw.name_overrides),
+                       output_path(spark, "daily_sun_means_all_places", out_dir))
 
 
-def daily_series_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(RawTables(spark, tables_dir).daily_series)
+def daily_series_quarantine_job(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    return write_table(quarantine(RawTables(spark, tables_dir).daily_series),
+                       output_path(spark, "daily_quarantine", out_dir))
 
 
 def state_daily_daylight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,3 +255,8 @@ def daylight_reference_parse_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_state_temperature_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature_quantiles(RawTables(spark, tables_dir).daily_series)
+
+
+def sun_depression_all_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return sun_depression_all_places(raw.daily_series, raw.place_records, raw.name_overrides)

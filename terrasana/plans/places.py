@@ -14,6 +14,14 @@ from terrasana.functions import parse_decimal, parse_whole, point_lat, point_lon
 from terrasana.operators.latest import latest_per_key
 from terrasana.operators.topk import top_k_per_group
 from terrasana.schemas import HEALTH_MEASURES
+from terrasana.sources.outputs import (
+    explode_keyed_documents,
+    keyed_documents,
+    output_path,
+    write_keyed_documents,
+    write_records,
+    write_table,
+)
 from terrasana.sources.raw import RawTables
 
 PLACE_KEY = ["stateabbr", "placename"]
@@ -195,14 +203,40 @@ def place_records_typed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_place_records(RawTables(spark, tables_dir).place_records)
 
 
-def largest_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def selected_points(selected: DataFrame) -> DataFrame:
+    """One keyed document per state: placename -> [lat, lon], in rank order."""
+    return keyed_documents(selected, "stateabbr", "placename", "rank", ["lat", "lon"])
+
+
+def read_points(docs: DataFrame) -> DataFrame:
+    """The (stateabbr, placename, rank, lat, lon) rows of selected-point documents."""
+    return explode_keyed_documents(docs, "stateabbr", "placename", "rank", ["lat", "lon"])
+
+
+def largest_places_job(spark: SparkSession, tables_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Selects the largest places, stores them and writes one points document per state."""
+    sel = select_largest_places(RawTables(spark, tables_dir).place_records)
+    stored = write_table(sel.select(*PLACE_KEY, "population", "lat", "lon", F.col("rank").cast("int")),
+                         output_path(spark, "largest_places", out_dir))
+    write_keyed_documents(selected_points(stored), "stateabbr",
+                          output_path(spark, "selected_points", out_dir))
+    return stored
+
+
+def keyed_points_job(spark: SparkSession, tables_dir: str,
+                     out_dir: str | None = None) -> DataFrame:
+    """The selected points as one JSON line per state, as written and read back."""
     sel = select_largest_places(RawTables(spark, tables_dir).place_records)
-    return sel.select(*PLACE_KEY, "population", "lat", "lon", F.col("rank").cast("int"))
+    return write_keyed_documents(selected_points(sel), "stateabbr",
+                                 output_path(spark, "selected_points", out_dir))
 
 
-def health_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def health_measures_job(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return clean_health_measures(select_largest_places(raw.place_records), raw.name_overrides)
+    cleaned = clean_health_measures(select_largest_places(raw.place_records), raw.name_overrides)
+    return write_records(cleaned, output_path(spark, "health_measures", out_dir))
 
 
 def renamed_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:

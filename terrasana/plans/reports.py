@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from terrasana.functions import round_half_even, text_decimals
 from terrasana.operators.fit import ols, pearson, simple_fit
 from terrasana.operators.scaling import min_max_scale
-from terrasana.plans.warehouse import build_tables
+from terrasana.plans.warehouse import build_tables, commit_warehouse, new_store
 from terrasana.schemas import HEALTH_MEASURES
+from terrasana.session import work_dir
+from terrasana.sources.outputs import output_path, write_lines, write_records, write_table
 from terrasana.sources.raw import RawTables
 
 # Overview columns, in order, and the health measure each is the mean of.
@@ -256,14 +258,52 @@ def shared_climate_tuples(tables) -> DataFrame:
         .where(F.col("city_count") >= 2))
 
 
+# The reports of the suite, each a function of the warehouse tables.
+SUITE = {
+    "state_health_overview": state_overview,
+    "overview_heatmap_cells": lambda t: heatmap_cells(state_overview(t)),
+    "sun_depression_by_state": sun_by_state,
+    "depression_trend_lines": lambda t: trend_lines(sun_by_state(t)),
+    "depression_state_ranking": lambda t: depression_ranking(sun_by_state(t)),
+    "radar_profile": radar_profile,
+    "raw_and_scaled_report": raw_and_scaled,
+    "sun_depression_by_city": sun_by_city,
+    "temperature_depression_by_city": temperature_by_city,
+    "elevation_depression_by_city": elevation_by_city,
+    "scatter_viewport": scatter_points,
+}
+
+
+def run_suite(tables, suite_dir: str) -> DataFrame:
+    """Write every report under ``suite_dir/<name>``, then the manifest.
+
+    The manifest (report, row_count) is written last, only after every report
+    was written; a suite folder without it is incomplete and must not be read.
+    Any failing report fails the whole suite before the manifest exists.
+    """
+    counts = []
+    for name, report in SUITE.items():
+        written = write_table(report(tables), f"{suite_dir}/{name}")
+        counts.append(written.agg(F.lit(name).alias("report"),
+                                  F.count(F.lit(1)).alias("row_count")))
+    manifest = counts[0]
+    for c in counts[1:]:
+        manifest = manifest.unionByName(c)
+    # The counts read the written reports, so the manifest reflects what is stored.
+    return write_table(manifest.coalesce(1), f"{suite_dir}/_manifest")
+
+
 # Jobs of (spark, tables_dir): the warehouse is derived lazily from the raw tables.
 
 def _tables(spark, tables_dir):
     return build_tables(RawTables(spark, tables_dir))
 
 
-def state_health_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return state_overview(_tables(spark, tables_dir))
+def state_health_overview_job(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Writes the overview as one JSON record per state."""
+    return write_records(state_overview(_tables(spark, tables_dir)),
+                         output_path(spark, "state_health_overview", out_dir))
 
 
 def overview_carry_forward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,8 +314,11 @@ def overview_heatmap_cells_job(spark: SparkSession, tables_dir: str) -> DataFram
     return heatmap_cells(state_overview(_tables(spark, tables_dir)))
 
 
-def sun_depression_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sun_by_state(_tables(spark, tables_dir))
+def sun_depression_by_state_job(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Writes the result as one JSON record per state."""
+    return write_records(sun_by_state(_tables(spark, tables_dir)),
+                         output_path(spark, "sun_depression_by_state", out_dir))
 
 
 def depression_trend_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,8 +333,14 @@ def radar_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return radar_profile(_tables(spark, tables_dir))
 
 
-def raw_and_scaled_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_and_scaled(_tables(spark, tables_dir))
+def raw_and_scaled_report_job(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Stores the report and writes it as fixed-width text lines."""
+    report = write_table(raw_and_scaled(_tables(spark, tables_dir)),
+                         output_path(spark, "raw_and_scaled_report", out_dir))
+    write_lines(fixed_width_lines(report.orderBy("state")), "value",
+                output_path(spark, "raw_and_scaled_report_text", out_dir))
+    return report
 
 
 def sun_depression_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,9 +367,20 @@ def depression_climate_correlation_job(spark: SparkSession, tables_dir: str) ->
     return climate_correlations(city_profiles(_tables(spark, tables_dir)))
 
 
-def depression_climate_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate_regression(city_profiles(_tables(spark, tables_dir)))
+def depression_climate_regression_job(spark: SparkSession, tables_dir: str,
+                                      out_dir: str | None = None) -> DataFrame:
+    """Fits the regression and saves the coefficients as a table."""
+    return write_table(climate_regression(city_profiles(_tables(spark, tables_dir))),
+                       output_path(spark, "depression_climate_regression", out_dir))
 
 
 def shared_climate_tuples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_climate_tuples(_tables(spark, tables_dir))
+
+
+def report_suite_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the warehouse into a store, then write every report of the suite."""
+    store = new_store(spark, "suite-warehouse")
+    tables = commit_warehouse(RawTables(spark, tables_dir), store)
+    suite_dir = out_dir.rstrip("/") if out_dir else work_dir(spark, "report-suite")
+    return run_suite(tables, suite_dir)

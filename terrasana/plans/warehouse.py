@@ -247,25 +247,33 @@ def load_report(tables: dict) -> DataFrame:
     return out
 
 
-def commit_warehouse(raw: RawTables, store: TableStore, label: str = "build") -> dict:
-    """Load every table into the store, parents first, each committed whole.
+def commit_warehouse(raw: RawTables, store: TableStore, label: str = "build",
+                     names: list[str] | None = None) -> dict:
+    """Load the tables into the store, parents first, each committed whole.
 
     Children are computed from the committed parents read back, which also
     cuts the plan's lineage at every table. Loading into a store that already
     holds the tables skips loaded keys and upserts the rest, so a rerun on the
-    same inputs writes identical tables.
+    same inputs writes identical tables. ``names`` limits the load to those
+    tables and the parents they need.
     """
+    wanted = set(names or TABLES)
     src = WarehouseSources(raw)
-    state = store.commit("state", load_state(src.state_codes(), store.read("state")), label)
-    weather = store.commit("weather", load_weather(weather_candidates(src.weather_rows(), state),
-                                                   store.read("weather")), label)
-    keys = city_keys(weather, state)
-    out = {"state": state, "weather": weather}
-    out["health"] = store.commit("health", upsert(health_source(src.health_rows(), keys),
-                                                  store.read("health")), label)
-    out["elevation"] = store.commit("elevation", load_elevation(
-        elevation_source(src.elevation_rows(), keys), store.read("elevation")), label)
-    out["sun"] = store.commit("sun", upsert(sun_source(src.sun_rows(), keys), store.read("sun")), label)
+    out = {"state": store.commit("state", load_state(src.state_codes(), store.read("state")), label)}
+    if wanted == {"state"}:
+        return out
+    out["weather"] = store.commit("weather", load_weather(
+        weather_candidates(src.weather_rows(), out["state"]), store.read("weather")), label)
+    keys = city_keys(out["weather"], out["state"])
+    if "health" in wanted:
+        out["health"] = store.commit("health", upsert(health_source(src.health_rows(), keys),
+                                                      store.read("health")), label)
+    if "elevation" in wanted:
+        out["elevation"] = store.commit("elevation", load_elevation(
+            elevation_source(src.elevation_rows(), keys), store.read("elevation")), label)
+    if "sun" in wanted:
+        out["sun"] = store.commit("sun", upsert(sun_source(src.sun_rows(), keys),
+                                                store.read("sun")), label)
     return out
 
 
@@ -273,26 +281,32 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, work_dir(spark, label), schemas.WAREHOUSE)
 
 
-# Jobs of (spark, tables_dir). Table jobs return the table loaded into an empty target.
+# Jobs of (spark, tables_dir). Each table job commits the table (and the
+# parents it needs) into a new store and returns the committed table.
+
+def _committed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    store = new_store(spark, f"warehouse-{name}")
+    return commit_warehouse(RawTables(spark, tables_dir), store, names=[name])[name]
+
 
 def state_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_tables(RawTables(spark, tables_dir))["state"]
+    return _committed(spark, tables_dir, "state")
 
 
 def weather_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_tables(RawTables(spark, tables_dir))["weather"]
+    return _committed(spark, tables_dir, "weather")
 
 
 def health_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_tables(RawTables(spark, tables_dir))["health"]
+    return _committed(spark, tables_dir, "health")
 
 
 def elevation_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_tables(RawTables(spark, tables_dir))["elevation"]
+    return _committed(spark, tables_dir, "elevation")
 
 
 def sun_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_tables(RawTables(spark, tables_dir))["sun"]
+    return _committed(spark, tables_dir, "sun")
 
 
 def warehouse_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
