@@ -23,9 +23,10 @@ def simple_fit(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     the line is undefined and both are null.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    return rows.groupBy(*by).agg(
-        F.regr_slope(F.col(y), F.col(x)).alias("slope"),
-        F.regr_intercept(F.col(y), F.col(x)).alias("intercept"))
+    # Guarded division: a constant x has no line (null), not an error.
+    slope = F.try_divide(F.covar_pop(y, x), F.var_pop(x))
+    out = rows.groupBy(*by).agg(slope.alias("slope"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
+    return out.select(*by, "slope", (F.col("_my") - F.col("slope") * F.col("_mx")).alias("intercept"))
 
 
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
@@ -34,13 +35,12 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     r is null with fewer than two pairs or when either variable is constant.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    out = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.corr(x, y).alias("_r"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"))
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return out.select(*by, "n", F.when(ok & ~F.isnan("_r"), F.col("_r")).alias("r"))
+    # corr() divides by zero (an error under ANSI mode) for a constant
+    # variable, so r is built from population moments with a guarded division.
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    out = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), r.alias("_r"))
+    ok = (F.col("n") >= 2) & F.col("_r").isNotNull()
+    return out.select(*by, "n", F.when(ok & ~F.isnan("_r"), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_r")))).alias("r"))
 
 
 _OLS_SCHEMA = T.StructType([
