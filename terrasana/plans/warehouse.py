@@ -248,32 +248,38 @@ def load_report(tables: dict) -> DataFrame:
 
 
 def commit_warehouse(raw: RawTables, store: TableStore, label: str = "build",
-                     names: list[str] | None = None) -> dict:
+                     names: list[str] | None = None, from_empty: bool = False) -> dict:
     """Load the tables into the store, parents first, each committed whole.
 
     Children are computed from the committed parents read back, which also
     cuts the plan's lineage at every table. Loading into a store that already
     holds the tables skips loaded keys and upserts the rest, so a rerun on the
     same inputs writes identical tables. ``names`` limits the load to those
-    tables and the parents they need.
+    tables and the parents they need. With ``from_empty`` every table is loaded
+    into an empty target and committed as the new version, so rows whose
+    source rows are gone (a place that left its state's top three) disappear.
     """
     wanted = set(names or TABLES)
     src = WarehouseSources(raw)
-    out = {"state": store.commit("state", load_state(src.state_codes(), store.read("state")), label)}
+
+    def current(name):
+        return None if from_empty else store.read(name)
+
+    out = {"state": store.commit("state", load_state(src.state_codes(), current("state")), label)}
     if wanted == {"state"}:
         return out
     out["weather"] = store.commit("weather", load_weather(
-        weather_candidates(src.weather_rows(), out["state"]), store.read("weather")), label)
+        weather_candidates(src.weather_rows(), out["state"]), current("weather")), label)
     keys = city_keys(out["weather"], out["state"])
     if "health" in wanted:
         out["health"] = store.commit("health", upsert(health_source(src.health_rows(), keys),
-                                                      store.read("health")), label)
+                                                      current("health")), label)
     if "elevation" in wanted:
         out["elevation"] = store.commit("elevation", load_elevation(
-            elevation_source(src.elevation_rows(), keys), store.read("elevation")), label)
+            elevation_source(src.elevation_rows(), keys), current("elevation")), label)
     if "sun" in wanted:
         out["sun"] = store.commit("sun", upsert(sun_source(src.sun_rows(), keys),
-                                                store.read("sun")), label)
+                                                current("sun")), label)
     return out
 
 

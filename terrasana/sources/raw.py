@@ -37,10 +37,15 @@ def name_overrides(spark, tables_dir):
 class RawTables:
     """The five raw inputs of one folder, read lazily and at most once per plan."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, frames: dict | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self._cache = {}
+        self._cache = dict(frames or {})
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict) -> "RawTables":
+        """Raw inputs given as DataFrames (for example tables staged by a stream)."""
+        return cls(spark, None, frames)
 
     def _get(self, name):
         if name not in self._cache:

@@ -81,3 +81,43 @@ def test_state_health_all_places_against_pandas(spark, odd_dir):
     for st, w in want.iterrows():
         assert got[st].places == w.places
         assert close(got[st].depression, None if pd.isna(w.dep) else float(w.dep))
+
+
+def test_fetch_requests_coordinates_round_trip(spark, small_dir):
+    from terrasana.plans.requests import build_requests
+    selected = places.select_largest_places(spark.read.parquet(os.path.join(small_dir, "place_records.parquet")))
+    coords = {(r.stateabbr, r.placename): (r.lat, r.lon) for r in selected.collect()}
+    reqs = build_requests(selected).collect()
+    assert len(reqs) == 3 * sum(1 for la, lo in coords.values() if la is not None and lo is not None)
+    for r in reqs:
+        la, lo = coords[(r.stateabbr, r.placename)]
+        key = "lat" if r.service == "climate" else "latitude"
+        assert float(r.params[key]) == la and len(r.params[key]) <= len(repr(la))
+        assert len(r.params) == {"daily": 8, "climate": 2, "elevation": 2}[r.service]
+
+
+def test_coordinate_text_small_values(spark):
+    from terrasana.plans.requests import coordinate_text
+    vals = [0.0001, -0.00012345, 1e-7, 30.0, -92.108946, 0.1 + 0.2]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r.t for r in df.select(coordinate_text(df.x).alias("t")).collect()]
+    assert [float(t) for t in got] == vals and all("E" not in t for t in got)
+
+
+def test_fetch_responses_keep_failures(spark):
+    from terrasana.sources.fetch import fetch_responses
+
+    # A made-up service: fails for one place, raises for another.
+    def fake(service, params):
+        if params.get("lat") == "2":
+            return 500, None, "server error"
+        if params.get("lat") == "3":
+            raise TimeoutError("slow")
+        return 200, '{"ok": true}', None
+
+    reqs = spark.createDataFrame([("climate", "AA", f"P{i}", {"lat": str(i)}) for i in range(1, 5)],
+                                 "service string, stateabbr string, placename string, params map<string,string>")
+    got = {r.placename: r for r in fetch_responses(reqs, fake, 2).collect()}
+    assert got["P1"].http_status == 200 and got["P1"].body == '{"ok": true}'
+    assert got["P2"].http_status == 500 and got["P2"].error == "server error"
+    assert got["P3"].http_status == 599 and "TimeoutError" in got["P3"].error

@@ -1,6 +1,9 @@
 import os
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from terrasana.plans import daily, places, warehouse
@@ -36,17 +39,17 @@ def test_table_job_matches_warehouse_build(spark, small_dir):
 
 
 def _land_in_parts(src_dir, name, dest_root, parts):
-    """Copy a raw table into ``parts`` files of shuffled rows (late rows included)."""
-    df = pd.read_parquet(os.path.join(src_dir, f"{name}.parquet"))
-    df = df.sample(frac=1.0, random_state=11).reset_index(drop=True)
+    """Split a raw table into ``parts`` chunks of shuffled rows (late rows included)."""
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    order = np.random.default_rng(11).permutation(table.num_rows)
     folder = os.path.join(dest_root, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
-    chunks = [df.iloc[i::parts] for i in range(parts)]
+    chunks = [table.take(order[i::parts]) for i in range(parts)]
     return folder, chunks
 
 
 def _write_chunk(folder, i, chunk):
-    chunk.to_parquet(os.path.join(folder, f"part-{i:03d}.parquet"), index=False)
+    pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
 def test_latest_places_stream_resumes_after_restart(spark, small_dir, out_dir):
@@ -84,7 +87,7 @@ def test_elevation_stream_drops_repeats_across_restart(spark, small_dir, out_dir
     _write_chunk(folder, 0, chunks[0])
     jobs.run_elevation_dedup(spark, landing, state)
     # The second file repeats every row of the first one: redelivery after a restart.
-    _write_chunk(folder, 1, pd.concat([chunks[1], chunks[0]]))
+    _write_chunk(folder, 1, pa.concat_tables([chunks[1], chunks[0]]))
     got = {(r.stateabbr, r.placename): r for r in jobs.run_elevation_dedup(spark, landing, state).collect()}
     raw = pd.read_parquet(os.path.join(small_dir, "elevation_responses.parquet")).drop_duplicates("fetch_id")
     counts = raw.groupby(["stateabbr", "placename"]).size().to_dict()
@@ -93,3 +96,28 @@ def test_elevation_stream_drops_repeats_across_restart(spark, small_dir, out_dir
     assert distinct.select("fetch_id").distinct().count() == len(raw)
     for key, r in got.items():
         assert r.deliver_count == counts[key]
+
+
+def test_incremental_load_after_restart_equals_full_build(spark, small_dir, out_dir):
+    from terrasana.streaming.warehouse_load import run_incremental_load
+    landing = os.path.join(out_dir, "landing")
+    state = os.path.join(out_dir, "state")
+    names = ["place_records", "climate_normals", "daily_series", "elevation_responses"]
+    staged = {n: _land_in_parts(small_dir, n, landing, 2) for n in names}
+    for n in names:
+        _write_chunk(staged[n][0], 0, staged[n][1][0])
+    os.symlink(os.path.join(small_dir, "name_overrides.parquet"),
+               os.path.join(landing, "name_overrides.parquet"))
+    run_incremental_load(spark, landing, state)
+    for n in names:
+        _write_chunk(staged[n][0], 1, staged[n][1][1])
+    got = run_incremental_load(spark, landing, state)
+    store = TableStore(spark, os.path.join(out_dir, "full"), warehouse.schemas.WAREHOUSE)
+    want = warehouse.commit_warehouse(RawTables(spark, small_dir), store)
+    for name in warehouse.TABLES:
+        assert got[name].count() == want[name].count(), name
+    # Ids may differ; compare the rows by their natural keys.
+    def cities(t):
+        w = t["weather"].join(t["state"].withColumnRenamed("id", "state_id"), "state_id")
+        return sorted((r.state_abbr, r.city_name, r.temp) for r in w.collect())
+    assert cities(got) == cities(want)
