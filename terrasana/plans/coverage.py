@@ -61,3 +61,25 @@ def fetch_failure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage(RawTables(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# failure report; the tests compare the job with it.
+FETCH_FAILURES_SQL = """
+WITH responses AS (
+  SELECT 'climate' AS service, stateabbr, placename, http_status FROM climate_normals
+  UNION ALL
+  SELECT 'daily', stateabbr, placename, http_status FROM daily_series
+  UNION ALL
+  SELECT 'elevation', stateabbr, placename, http_status
+  FROM (SELECT DISTINCT ON (fetch_id) * FROM elevation_responses)
+),
+ok AS (SELECT DISTINCT service, stateabbr, placename FROM responses WHERE http_status = 200)
+SELECT r.service, r.http_status, count(*) AS responses,
+       count(DISTINCT (r.stateabbr, r.placename)) AS places,
+       CASE WHEN r.http_status = 200 THEN 0
+            ELSE count(DISTINCT CASE WHEN ok.service IS NULL THEN (r.stateabbr, r.placename) END) END
+         AS places_never_ok
+FROM responses r
+LEFT JOIN ok ON ok.service = r.service AND ok.stateabbr = r.stateabbr AND ok.placename = r.placename
+GROUP BY r.service, r.http_status"""

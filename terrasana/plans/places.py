@@ -271,3 +271,107 @@ def approx_distinct_places_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_depression_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_depression_median(RawTables(spark, tables_dir).place_records)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the place jobs return; the tests compare the jobs with it.
+
+_TYPED_RECORDS_CTE = r"""
+typed AS (
+  SELECT record_seq, extract_threshold, stateabbr, placename, placefips,
+    CASE WHEN regexp_full_match(trim(totalpopulation), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(totalpopulation) AS BIGINT) END AS population,
+    CASE WHEN len(geolocation.coordinates) >= 2 THEN geolocation.coordinates[2] END AS lat,
+    CASE WHEN len(geolocation.coordinates) >= 2 THEN geolocation.coordinates[1] END AS lon,
+    CASE WHEN regexp_full_match(trim(depression_crudeprev), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(depression_crudeprev) AS DOUBLE) END AS depression,
+    CASE WHEN regexp_full_match(trim(mhlth_crudeprev), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(mhlth_crudeprev) AS DOUBLE) END AS mh_not_good,
+    CASE WHEN regexp_full_match(trim(sleep_crudeprev), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(sleep_crudeprev) AS DOUBLE) END AS sleep_less_7,
+    CASE WHEN regexp_full_match(trim(lpa_crudeprev), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(lpa_crudeprev) AS DOUBLE) END AS no_leis_phy_act
+  FROM place_records
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stateabbr, placename ORDER BY record_seq DESC) AS rn
+    FROM typed) WHERE rn = 1
+)"""
+
+TYPED_RECORDS_SQL = "WITH " + _TYPED_RECORDS_CTE + """
+SELECT record_seq, extract_threshold, stateabbr, placename, placefips, population, lat, lon,
+       depression, mh_not_good, sleep_less_7, no_leis_phy_act
+FROM typed"""
+
+LARGEST_PLACES_SQL = "WITH " + _TYPED_RECORDS_CTE + """,
+with_pop AS (
+  SELECT *, min(record_seq) OVER (PARTITION BY stateabbr, placename) AS first_seq,
+         row_number() OVER (PARTITION BY stateabbr, placename ORDER BY record_seq DESC) AS prn
+  FROM typed WHERE population IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stateabbr
+           ORDER BY population DESC, lat DESC NULLS LAST, lon DESC NULLS LAST, first_seq) AS rank
+  FROM with_pop WHERE prn = 1
+)
+SELECT stateabbr, placename, population, lat, lon, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 3"""
+
+HEALTH_MEASURES_SQL = "WITH " + _TYPED_RECORDS_CTE + """,
+with_pop AS (
+  SELECT *, min(record_seq) OVER (PARTITION BY stateabbr, placename) AS first_seq,
+         row_number() OVER (PARTITION BY stateabbr, placename ORDER BY record_seq DESC) AS prn
+  FROM typed WHERE population IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stateabbr
+           ORDER BY population DESC, lat DESC NULLS LAST, lon DESC NULLS LAST, first_seq) AS rank
+  FROM with_pop WHERE prn = 1
+)
+SELECT r.stateabbr, r.placename, coalesce(o.new_name, r.placename) AS city_name,
+       r.depression, r.mh_not_good, r.sleep_less_7, r.no_leis_phy_act
+FROM ranked r
+LEFT JOIN (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides) o
+  ON o.stateabbr = r.stateabbr AND o.placename = r.placename
+WHERE r.rank <= 3"""
+
+STATE_HEALTH_MEANS_SQL = "WITH " + _TYPED_RECORDS_CTE + """
+SELECT stateabbr, count(*) AS places, avg(depression) AS depression, avg(mh_not_good) AS mh_not_good,
+       avg(sleep_less_7) AS sleep_less_7, avg(no_leis_phy_act) AS no_leis_phy_act
+FROM latest GROUP BY stateabbr"""
+
+MEASURE_COMPLETENESS_SQL = "WITH " + _TYPED_RECORDS_CTE + """
+SELECT stateabbr, count(*) AS places,
+       count(*) FILTER (WHERE depression IS NULL) AS missing_depression,
+       count(*) FILTER (WHERE mh_not_good IS NULL) AS missing_mh_not_good,
+       count(*) FILTER (WHERE sleep_less_7 IS NULL) AS missing_sleep_less_7,
+       count(*) FILTER (WHERE no_leis_phy_act IS NULL) AS missing_no_leis_phy_act,
+       count(*) FILTER (WHERE depression IS NOT NULL AND mh_not_good IS NOT NULL
+                        AND sleep_less_7 IS NOT NULL AND no_leis_phy_act IS NOT NULL) AS complete_places
+FROM latest GROUP BY stateabbr"""
+
+POPULATION_REVISIONS_SQL = "WITH " + _TYPED_RECORDS_CTE + """,
+groups AS (
+  SELECT stateabbr, placename, count(*) AS records, count(DISTINCT population) AS distinct_populations,
+         min(population) AS min_population, max(population) AS max_population,
+         arg_max(population, record_seq) FILTER (WHERE population IS NOT NULL) AS latest_population
+  FROM typed GROUP BY stateabbr, placename
+)
+SELECT * FROM groups WHERE distinct_populations >= 2"""
+
+DISPLAY_NAMES_SQL = """
+SELECT p.stateabbr, p.placename, coalesce(o.new_name, p.placename) AS display_name,
+       o.new_name IS NOT NULL AS renamed
+FROM (SELECT DISTINCT stateabbr, placename FROM place_records) p
+LEFT JOIN (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides) o
+  ON o.stateabbr = p.stateabbr AND o.placename = p.placename"""
+
+SHARED_PLACE_NAMES_SQL = """
+WITH pairs AS (SELECT DISTINCT stateabbr, placename FROM place_records)
+SELECT p.placename, count(*) AS state_count, list_sort(list(p.stateabbr)) AS states,
+       count(o.placename) AS overridden
+FROM pairs p
+LEFT JOIN (SELECT DISTINCT stateabbr, placename FROM name_overrides) o
+  ON o.stateabbr = p.stateabbr AND o.placename = p.placename
+GROUP BY p.placename HAVING count(*) >= 2"""
