@@ -20,10 +20,15 @@ def local_datetime(col, pattern: str = CLOCK_PATTERN) -> Column:
 
 
 def clock_minutes(col) -> Column:
-    """Minutes since midnight from the trailing ``HH:mm``; null if there is none."""
+    """Minutes since midnight from the trailing ``HH:mm``; null if there is none.
+
+    One pattern match checks the tail; hours and minutes are then cut at fixed
+    positions from the end, which costs far less per element than extracting
+    each with a pattern.
+    """
     s = _c(col)
-    h = F.regexp_extract(s, _ANY_CLOCK_TAIL, 1)
-    m = F.regexp_extract(s, _ANY_CLOCK_TAIL, 2)
+    h = F.substring(s, -5, 2)
+    m = F.substring(s, -2, 2)
     return F.when(s.rlike(_ANY_CLOCK_TAIL), h.cast("int") * 60 + m.cast("int"))
 
 

@@ -62,11 +62,16 @@ def usable_daily(responses: DataFrame) -> DataFrame:
 
 
 def parse_local_datetime(s: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm`` as a timestamp without time zone; null if unreadable."""
-    def part(i):
-        return F.regexp_extract(s, _DATETIME, i).cast("int")
+    """``yyyy-MM-ddTHH:mm`` as a timestamp without time zone; null if unreadable.
+
+    One pattern match checks the layout; the fields are then cut at fixed
+    positions, which is far cheaper than extracting each with a pattern.
+    """
+    def part(start, length):
+        return F.substring(s, start, length).cast("int")
     return F.when(s.rlike(_DATETIME),
-                  F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)))
+                  F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
+                                           part(15, 2), F.lit(0)))
 
 
 def parse_date(s: Column) -> Column:

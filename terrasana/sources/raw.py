@@ -14,6 +14,21 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer read partitions.
+
+    Parquet is split at row groups, so a small table of a few large row groups
+    gives fewer read partitions than cores, and per-element work on wide rows
+    (a daily series holds about 1,400 values) then runs on only a few of them.
+    A round-robin repartition is added only in that case; a large input
+    already has many partitions and is read as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def place_records(spark, tables_dir):
     return read_raw(spark, tables_dir, "place_records")
 
@@ -62,7 +77,9 @@ class RawTables:
 
     @property
     def daily_series(self) -> DataFrame:
-        return self._get("daily_series")
+        if "daily_series" not in self._cache:
+            self._cache["daily_series"] = spread(read_raw(self.spark, self.tables_dir, "daily_series"))
+        return self._cache["daily_series"]
 
     @property
     def elevation_responses(self) -> DataFrame:
