@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasana.functions import kelvin_to_fahrenheit
+from terrasana.operators.bounded import keep_keys
 from terrasana.operators.latest import latest_per_key
 from terrasana.plans.places import PLACE_KEY, apply_name_overrides, select_largest_places
 from terrasana.sources.outputs import output_path, write_records, write_table
@@ -84,7 +85,7 @@ def winter_means(responses: DataFrame, overrides: DataFrame,
     """
     usable = usable_climate(responses)
     if places is not None:
-        usable = usable.join(F.broadcast(places.select(*PLACE_KEY)), PLACE_KEY, "left_semi")
+        usable = keep_keys(usable, places, PLACE_KEY)
     stats = with_winter_stats(usable.select(*PLACE_KEY, *RESPONSE_ORDER, "result")).drop("result")
     latest = latest_per_key(stats, PLACE_KEY, RESPONSE_ORDER,
                             ["fetch_id", "winter_records", "bad_winter_record", *WINTER_COLUMNS])
@@ -97,7 +98,7 @@ def climate_rejections(responses: DataFrame, places: DataFrame | None = None) ->
     """Last usable responses of places that cannot give a winter mean, with the reason."""
     usable = usable_climate(responses)
     if places is not None:
-        usable = usable.join(F.broadcast(places.select(*PLACE_KEY)), PLACE_KEY, "left_semi")
+        usable = keep_keys(usable, places, PLACE_KEY)
     with_reason = usable.withColumn("reason", winter_reject_reason(usable)).select(
         *PLACE_KEY, *RESPONSE_ORDER, "reason")
     latest = latest_per_key(with_reason, PLACE_KEY, RESPONSE_ORDER, ["fetch_id", "reason"])
@@ -158,8 +159,7 @@ def prefix_winter_means(responses: DataFrame, overrides: DataFrame, places: Data
     the walk stops at the first winter record missing a median or at a record
     without a month, keeping the means of the winter records before it.
     """
-    usable = usable_climate(responses).join(
-        F.broadcast(places.select(*PLACE_KEY)), PLACE_KEY, "left_semi")
+    usable = keep_keys(usable_climate(responses), places, PLACE_KEY)
     latest = latest_per_key(usable.select(*PLACE_KEY, *RESPONSE_ORDER, "result"),
                             PLACE_KEY, RESPONSE_ORDER, ["result"])
     init = F.struct(F.lit(False).alias("stopped"), F.lit(0).alias("n"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasana.operators.bounded import keep_keys
 from terrasana.plans.climate import winter_means
 from terrasana.plans.daily import series_means
 from terrasana.plans.places import PLACE_KEY, select_largest_places
@@ -39,8 +40,7 @@ def coverage(raw: RawTables) -> DataFrame:
     climate = winter_means(raw.climate_normals, raw.name_overrides, selected).select(
         *PLACE_KEY, F.lit(True).alias("_c"))
     daily = series_means(raw.daily_series, None, selected).select(*PLACE_KEY, F.lit(True).alias("_d"))
-    elev = (usable_elevations(raw.elevation_responses)
-            .join(F.broadcast(selected), PLACE_KEY, "left_semi")
+    elev = (keep_keys(usable_elevations(raw.elevation_responses), selected, PLACE_KEY)
             .select(*PLACE_KEY).distinct().withColumn("_e", F.lit(True)))
     j = (selected.join(climate, PLACE_KEY, "left").join(daily, PLACE_KEY, "left")
          .join(elev, PLACE_KEY, "left"))

@@ -19,6 +19,7 @@ from terrasana.functions.clock import (
     two_digit_hour_minutes,
 )
 from terrasana.functions.series import head, mean_of
+from terrasana.operators.bounded import keep_keys
 from terrasana.operators.latest import latest_per_key
 from terrasana.plans.places import (
     PLACE_KEY,
@@ -112,7 +113,7 @@ def series_means(responses: DataFrame, overrides: DataFrame,
     """
     usable = usable_daily(responses)
     if places is not None:
-        usable = usable.join(F.broadcast(places.select(*PLACE_KEY)), PLACE_KEY, "left_semi")
+        usable = keep_keys(usable, places, PLACE_KEY)
     stats = with_series_means(usable.select(*PLACE_KEY, *RESPONSE_ORDER, "daily"), digits).drop("daily")
     latest = latest_per_key(stats, PLACE_KEY, RESPONSE_ORDER, ["fetch_id", "days", *SUN_MEASURES])
     kept = latest.where(F.col("days") > 0)
@@ -174,8 +175,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
 
 def reference_daylight(responses: DataFrame, places: DataFrame) -> DataFrame:
     """Mean daylight by the original one-hour-digit sunrise reading, beside the correct one."""
-    usable = usable_daily(responses).join(
-        F.broadcast(places.select(*PLACE_KEY)), PLACE_KEY, "left_semi")
+    usable = keep_keys(usable_daily(responses), places, PLACE_KEY)
     n = days()
     ref = F.zip_with(head(_d("sunrise"), n), head(_d("sunset"), n),
                      lambda a, b: two_digit_hour_minutes(b) - one_digit_hour_minutes(a))

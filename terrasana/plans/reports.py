@@ -144,7 +144,8 @@ def trend_lines(by_state: DataFrame) -> DataFrame:
         F.struct(F.lit("radiation").alias("predictor"), F.col("radiation").alias("x"),
                  F.col("depression").alias("y")))))
     lines = simple_fit(points, "x", "y", ["predictor"])
-    # One row per predictor: a two-row side.
+    # One row per predictor, and the predictors are the two named above: a
+    # two-row side by construction, whatever the data size.
     return (points.join(F.broadcast(lines), "predictor", "left")
             .select("predictor", "state", "x", "y", "slope", "intercept",
                     (F.col("slope") * F.col("x") + F.col("intercept")).alias("fitted")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from terrasana import schemas
 from terrasana.functions import kelvin_to_fahrenheit, round_half_even
+from terrasana.operators.bounded import keep_keys
 from terrasana.operators.ids import sequential_ids
 from terrasana.operators.latest import latest_per_key
 from terrasana.plans.climate import winter_means
@@ -90,8 +91,7 @@ def latest_elevations(responses: DataFrame, places: DataFrame | None = None) ->
     """
     usable = usable_elevations(responses)
     if places is not None:
-        usable = usable.join(F.broadcast(places.select(*PLACE_KEY).distinct()), PLACE_KEY,
-                             "left_semi")
+        usable = keep_keys(usable, places.select(*PLACE_KEY).distinct(), PLACE_KEY)
     rows = usable.select(*PLACE_KEY, "fetched_at", "fetch_id",
                          F.get(F.col("response")["elevation"], 0).alias("elevation"))
     latest = latest_per_key(rows, PLACE_KEY, ["fetched_at", "fetch_id"], ["fetch_id", "elevation"])

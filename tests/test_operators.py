@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from helpers import close
+from terrasana.operators.bounded import keep_keys, within_rows
 from terrasana.operators.dedup import greedy_two_key_dedup
 from terrasana.operators.fit import ols, pearson
 from terrasana.operators.scaling import min_max_scale
@@ -71,3 +72,20 @@ def test_min_max_scale_nulls_and_flat_columns(spark):
     got = {r.k: r for r in min_max_scale(df, ["x", "y"]).collect()}
     assert close(got["a"].x, 0.0) and close(got["b"].x, 1.0) and close(got["d"].x, 0.5)
     assert got["c"].x is None and got["a"].y is None
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("max_rows", [10, 1])
+def test_keep_keys_same_rows_broadcast_or_shuffled(spark, max_rows):
+    rows = spark.createDataFrame(
+        [("CA", "A", 1), ("CA", "A", 2), ("CA", "B", 3), ("NY", "A", 4), (None, "A", 5), ("NY", None, 6)],
+        "s string, p string, v int")
+    keys = spark.createDataFrame([("CA", "A"), ("NY", "A"), ("NY", "A"), (None, None)], "s string, p string")
+    got = sorted(r.v for r in keep_keys(rows, keys, ["s", "p"], max_rows=max_rows).collect())
+    assert got == [1, 2, 4]
+    assert within_rows(keys, 4) and not within_rows(keys, 3)
+    hinted = "BroadcastExchange" in _plan(keep_keys(rows, keys, ["s", "p"], max_rows=max_rows))
+    assert hinted == (max_rows >= 4)
