@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from terrasana.functions import kelvin_to_fahrenheit
 from terrasana.operators.bounded import keep_keys
 from terrasana.operators.latest import latest_per_key
-from terrasana.plans.places import PLACE_KEY, apply_name_overrides, select_largest_places
+from terrasana.plans.places import (
+    PLACE_KEY,
+    SELECTED_PLACES_CTE,
+    apply_name_overrides,
+    select_largest_places,
+)
 from terrasana.sources.outputs import output_path, write_records, write_table
 from terrasana.sources.raw import RawTables
 
@@ -225,3 +230,73 @@ def winter_mean_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     places = select_largest_places(raw.place_records)
     return prefix_winter_means(raw.climate_normals, raw.name_overrides, places)
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the month-row and
+# state-month jobs return; tests compare the jobs with it.
+
+MONTH_ROWS_SQL = """
+WITH usable AS (
+  SELECT fetch_id, stateabbr, placename, result FROM climate_normals
+  WHERE http_status = 200 AND result IS NOT NULL
+),
+recs AS (
+  SELECT fetch_id, stateabbr, placename, p AS pos, result[p + 1] AS r
+  FROM usable, LATERAL (SELECT unnest(range(len(result))) AS p)
+)
+SELECT fetch_id, CAST(pos AS INTEGER) AS pos, stateabbr, placename, r.month AS month,
+       r.temp.median * 1.8 - 459.67 AS temp_median_f, r.temp.mean * 1.8 - 459.67 AS temp_mean_f,
+       r.pressure.median AS pressure_median, r.humidity.median AS humidity_median,
+       r.clouds.median AS clouds_median, coalesce(r.month IN (11, 12, 1, 2, 3), false) AS in_winter
+FROM recs"""
+
+STATE_MONTHS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT stateabbr, placename, result,
+           row_number() OVER (PARTITION BY stateabbr, placename ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM climate_normals WHERE http_status = 200 AND result IS NOT NULL)
+  WHERE rn = 1
+),
+recs AS (SELECT stateabbr, placename, unnest(result) AS r FROM latest)
+SELECT stateabbr, r.month AS month, count(DISTINCT placename) AS places,
+       avg(r.temp.median * 1.8 - 459.67) AS temp_f, avg(r.pressure.median) AS pressure,
+       avg(r.humidity.median) AS humidity, avg(r.clouds.median) AS clouds
+FROM recs WHERE r.month IS NOT NULL
+GROUP BY stateabbr, r.month"""
+
+# Winter means of the selected places, ending in ``winter_means``.
+WINTER_MEANS_CTE = SELECTED_PLACES_CTE + """,
+last_climate AS (
+  SELECT * FROM (
+    SELECT c.stateabbr, c.placename, c.result,
+           row_number() OVER (PARTITION BY c.stateabbr, c.placename
+                              ORDER BY c.fetched_at DESC, c.fetch_id DESC) AS rn
+    FROM climate_normals c
+    WHERE c.http_status = 200 AND c.result IS NOT NULL
+      AND EXISTS (SELECT 1 FROM selected s WHERE s.stateabbr = c.stateabbr AND s.placename = c.placename))
+  WHERE rn = 1
+),
+winter_records AS (
+  SELECT stateabbr, placename, unnest(list_filter(result, lambda r: r.month IN (11, 12, 1, 2, 3))) AS r
+  FROM last_climate
+),
+winter_stats AS (
+  SELECT stateabbr, placename,
+         bool_or(r.temp.median IS NULL OR r.pressure.median IS NULL
+                 OR r.humidity.median IS NULL OR r.clouds.median IS NULL) AS bad,
+         avg(r.temp.median) AS temp_medium, avg(r.pressure.median) AS pressure_medium,
+         avg(r.humidity.median) AS humidity_medium, avg(r.clouds.median) AS clouds_medium
+  FROM winter_records GROUP BY stateabbr, placename
+),
+winter_means AS (
+  SELECT w.stateabbr, w.placename, coalesce(o.new_name, w.placename) AS city_name,
+         temp_medium, pressure_medium, humidity_medium, clouds_medium
+  FROM winter_stats w
+  LEFT JOIN (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides) o
+    ON o.stateabbr = w.stateabbr AND o.placename = w.placename
+  WHERE NOT w.bad
+)"""
+
+WINTER_MEANS_SQL = "WITH " + WINTER_MEANS_CTE + """
+SELECT * FROM winter_means"""

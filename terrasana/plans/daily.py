@@ -265,3 +265,51 @@ def approx_state_temperature_quantiles_job(spark: SparkSession, tables_dir: str)
 def sun_depression_all_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return sun_depression_all_places(raw.daily_series, raw.place_records, raw.name_overrides)
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the day-row and
+# state-day jobs return; tests compare the jobs with it.
+
+_DAY_ROWS_CTE = """
+usable AS (
+  SELECT fetch_id, stateabbr, placename, fetched_at, daily FROM daily_series
+  WHERE http_status = 200 AND daily IS NOT NULL
+),
+days AS (
+  SELECT fetch_id, stateabbr, placename, fetched_at, daily, i
+  FROM usable, LATERAL (SELECT unnest(range(len(daily.time))) AS i)
+),
+day_rows AS (
+  SELECT fetch_id, stateabbr, placename, fetched_at,
+         try_strptime(daily.time[i + 1], '%Y-%m-%d')::DATE AS day,
+         daily.temperature_2m_mean[i + 1] AS temperature_2m_mean,
+         daily.apparent_temperature_mean[i + 1] AS apparent_temperature_mean,
+         daily.shortwave_radiation_sum[i + 1] AS shortwave_radiation_sum,
+         daily.precipitation_sum[i + 1] AS precipitation_sum,
+         daily.rain_sum[i + 1] AS rain_sum,
+         daily.snowfall_sum[i + 1] AS snowfall_sum,
+         daily.precipitation_hours[i + 1] AS precipitation_hours,
+         try_strptime(daily.sunrise[i + 1], '%Y-%m-%dT%H:%M') AS sunrise,
+         try_strptime(daily.sunset[i + 1], '%Y-%m-%dT%H:%M') AS sunset
+  FROM days
+)"""
+
+DAY_ROWS_SQL = "WITH " + _DAY_ROWS_CTE + """
+SELECT fetch_id, stateabbr, placename, day, temperature_2m_mean, apparent_temperature_mean,
+       shortwave_radiation_sum, precipitation_sum, rain_sum, snowfall_sum, precipitation_hours,
+       sunrise, sunset, date_diff('minute', sunrise, sunset) AS daylight_minutes
+FROM day_rows"""
+
+STATE_DAYS_SQL = "WITH " + _DAY_ROWS_CTE + """,
+last_response AS (
+  SELECT stateabbr, placename, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+  FROM usable GROUP BY stateabbr, placename
+),
+picked AS (
+  SELECT d.*, date_diff('minute', d.sunrise, d.sunset) AS daylight_minutes
+  FROM day_rows d JOIN last_response l USING (stateabbr, placename, fetch_id)
+)
+SELECT stateabbr, day, count(DISTINCT placename) AS places,
+       avg(daylight_minutes) AS daylight_minutes, avg(temperature_2m_mean) AS temperature
+FROM picked WHERE day IS NOT NULL
+GROUP BY stateabbr, day"""

@@ -375,3 +375,18 @@ FROM pairs p
 LEFT JOIN (SELECT DISTINCT stateabbr, placename FROM name_overrides) o
   ON o.stateabbr = p.stateabbr AND o.placename = p.placename
 GROUP BY p.placename HAVING count(*) >= 2"""
+
+# The selected places (three most populous per state) as CTEs ending in
+# ``selected``, for the reference SQL of jobs built on the selection.
+SELECTED_PLACES_CTE = _TYPED_RECORDS_CTE + """,
+with_pop AS (
+  SELECT *, min(record_seq) OVER (PARTITION BY stateabbr, placename) AS first_seq,
+         row_number() OVER (PARTITION BY stateabbr, placename ORDER BY record_seq DESC) AS prn
+  FROM typed WHERE population IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stateabbr
+           ORDER BY population DESC, lat DESC NULLS LAST, lon DESC NULLS LAST, first_seq) AS rank
+  FROM with_pop WHERE prn = 1
+),
+selected AS (SELECT * FROM ranked WHERE rank <= 3)"""

@@ -26,7 +26,7 @@ from terrasana.functions import kelvin_to_fahrenheit, round_half_even
 from terrasana.operators.bounded import keep_keys
 from terrasana.operators.ids import sequential_ids
 from terrasana.operators.latest import latest_per_key
-from terrasana.plans.climate import winter_means
+from terrasana.plans.climate import WINTER_MEANS_CTE, winter_means
 from terrasana.plans.daily import series_means
 from terrasana.plans.places import (
     PLACE_KEY,
@@ -319,3 +319,29 @@ def warehouse_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the five tables to a new store and report their sizes."""
     store = new_store(spark, "warehouse")
     return load_report(commit_warehouse(RawTables(spark, tables_dir), store))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the state and weather tables
+# loaded into empty targets; tests compare the table jobs with it.
+
+_STATE_IDS_CTE = """
+state_ids AS (
+  SELECT stateabbr, row_number() OVER (ORDER BY min(record_seq), stateabbr) - 1 AS state_id
+  FROM place_records GROUP BY stateabbr
+)"""
+
+STATE_TABLE_SQL = "WITH " + _STATE_IDS_CTE + """
+SELECT CAST(state_id AS BIGINT) AS id, stateabbr AS state_abbr FROM state_ids"""
+
+WEATHER_TABLE_SQL = "WITH " + WINTER_MEANS_CTE + "," + _STATE_IDS_CTE + """,
+rows AS (
+  SELECT w.*, s.rank, i.state_id
+  FROM winter_means w
+  JOIN selected s ON s.stateabbr = w.stateabbr AND s.placename = w.placename
+  JOIN state_ids i ON i.stateabbr = w.stateabbr
+)
+SELECT CAST(row_number() OVER (ORDER BY state_id, rank, placename) AS BIGINT) AS id, city_name,
+       CAST(state_id AS BIGINT) AS state_id,
+       round_even(temp_medium * 1.8 - 459.67, 2) AS temp, round_even(pressure_medium, 2) AS pressure,
+       round_even(humidity_medium, 2) AS humidity, round_even(clouds_medium, 2) AS clouds
+FROM rows"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from terrasana.plans import coverage, places
+from terrasana.plans import climate, coverage, daily, places, warehouse
 
 RAW = ["place_records", "climate_normals", "daily_series", "elevation_responses", "name_overrides"]
 
@@ -20,6 +20,13 @@ CASES = {
     "renamed_places": (places.renamed_places_job, places.DISPLAY_NAMES_SQL),
     "shared_place_names": (places.shared_place_names_job, places.SHARED_PLACE_NAMES_SQL),
     "fetch_failure_report": (coverage.fetch_failure_report_job, coverage.FETCH_FAILURES_SQL),
+    "climate_month_rows": (climate.climate_month_rows_job, climate.MONTH_ROWS_SQL),
+    "state_monthly_climate": (climate.state_monthly_climate_job, climate.STATE_MONTHS_SQL),
+    "daily_observations": (daily.daily_observations_job, daily.DAY_ROWS_SQL),
+    "state_daily_daylight": (daily.state_daily_daylight_job, daily.STATE_DAYS_SQL),
+    "winter_climate_means": (climate.winter_climate_means_job, climate.WINTER_MEANS_SQL),
+    "state_table_load": (warehouse.state_table_job, warehouse.STATE_TABLE_SQL),
+    "weather_table_load": (warehouse.weather_table_job, warehouse.WEATHER_TABLE_SQL),
 }
 
 
