@@ -42,8 +42,17 @@ def point_lon(geolocation) -> Column:
 
 
 def round_half_even(col, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals, exact ties to even."""
-    return F.bround(_c(col), digits)
+    """Round to ``digits`` decimals, ties to even.
+
+    The value is first taken to 10 decimals, so one within 5e-11 of a tie
+    rounds as the tie. A mean's last binary digit depends on the order in which
+    partial sums are merged, which changes with the partitioning; without this
+    step a tie such as 8.935 could round either way from one run to the next.
+    Values a decimal cannot hold (NaN, infinities, beyond 1e28) are rounded
+    as doubles.
+    """
+    c = _c(col)
+    return F.coalesce(F.bround(c.try_cast("decimal(38,10)"), digits).cast("double"), F.bround(c, digits))
 
 
 def kelvin_to_fahrenheit(col) -> Column:

@@ -300,3 +300,49 @@ winter_means AS (
 
 WINTER_MEANS_SQL = "WITH " + WINTER_MEANS_CTE + """
 SELECT * FROM winter_means"""
+
+# Winter means of every place with a usable response, not only the selected.
+WINTER_MEANS_ALL_PLACES_SQL = """
+WITH last_climate AS (
+  SELECT * FROM (
+    SELECT stateabbr, placename, result,
+           row_number() OVER (PARTITION BY stateabbr, placename ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM climate_normals WHERE http_status = 200 AND result IS NOT NULL)
+  WHERE rn = 1
+),
+winter_records AS (
+  SELECT stateabbr, placename, unnest(list_filter(result, lambda r: r.month IN (11, 12, 1, 2, 3))) AS r
+  FROM last_climate
+),
+winter_stats AS (
+  SELECT stateabbr, placename,
+         bool_or(r.temp.median IS NULL OR r.pressure.median IS NULL
+                 OR r.humidity.median IS NULL OR r.clouds.median IS NULL) AS bad,
+         avg(r.temp.median) AS temp_medium, avg(r.pressure.median) AS pressure_medium,
+         avg(r.humidity.median) AS humidity_medium, avg(r.clouds.median) AS clouds_medium
+  FROM winter_records GROUP BY stateabbr, placename
+)
+SELECT w.stateabbr, w.placename, coalesce(o.new_name, w.placename) AS city_name,
+       temp_medium, pressure_medium, humidity_medium, clouds_medium
+FROM winter_stats w
+LEFT JOIN (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides) o
+  ON o.stateabbr = w.stateabbr AND o.placename = w.placename
+WHERE NOT w.bad"""
+
+# Every rejected climate response with the first reason that applies.
+QUARANTINE_SQL = """
+WITH flagged AS (
+  SELECT fetch_id, stateabbr, placename,
+    CASE
+      WHEN http_status <> 200 OR result IS NULL THEN 'failed'
+      WHEN len(result) = 0 THEN 'empty'
+      WHEN NOT coalesce(list_bool_or(list_transform(result, lambda r: coalesce(r.month IN (11, 12, 1, 2, 3), false))), false)
+        THEN 'no_winter'
+      WHEN list_bool_or(list_transform(list_filter(result, lambda r: r.month IN (11, 12, 1, 2, 3)),
+             lambda r: r.temp.median IS NULL OR r.pressure.median IS NULL
+                       OR r.humidity.median IS NULL OR r.clouds.median IS NULL))
+        THEN 'bad_record'
+    END AS reason
+  FROM climate_normals
+)
+SELECT * FROM flagged WHERE reason IS NOT NULL"""

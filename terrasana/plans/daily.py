@@ -23,6 +23,7 @@ from terrasana.operators.bounded import keep_keys
 from terrasana.operators.latest import latest_per_key
 from terrasana.plans.places import (
     PLACE_KEY,
+    SELECTED_PLACES_CTE,
     apply_name_overrides,
     latest_place_records,
     select_largest_places,
@@ -313,3 +314,100 @@ SELECT stateabbr, day, count(DISTINCT placename) AS places,
        avg(daylight_minutes) AS daylight_minutes, avg(temperature_2m_mean) AS temperature
 FROM picked WHERE day IS NOT NULL
 GROUP BY stateabbr, day"""
+
+# Means of the last usable series per place, as CTEs ending in ``place_means``;
+# ``{scope}`` limits the responses (to the selected places, or to none). Means
+# are rounded through a 10-decimal value, so one within 1e-9 of a tie goes to
+# even, as bround does with the decimal form of a double.
+_PLACE_MEANS_CTE = """
+last_series AS (
+  SELECT * FROM (
+    SELECT d.stateabbr, d.placename, d.daily,
+           row_number() OVER (PARTITION BY d.stateabbr, d.placename ORDER BY d.fetched_at DESC, d.fetch_id DESC) AS rn
+    FROM daily_series d WHERE d.http_status = 200 AND d.daily IS NOT NULL {scope})
+  WHERE rn = 1
+),
+series_days AS (
+  SELECT stateabbr, placename, daily, i
+  FROM last_series, LATERAL (SELECT unnest(range(coalesce(len(daily.time), 0))) AS i)
+),
+clocked AS (
+  SELECT *,
+    CASE WHEN regexp_matches(daily.sunrise[i + 1], '[0-9]{{2}}:[0-9]{{2}}$')
+         THEN CAST(substr(daily.sunrise[i + 1], -5, 2) AS INTEGER) * 60 + CAST(right(daily.sunrise[i + 1], 2) AS INTEGER)
+    END AS rise,
+    CASE WHEN regexp_matches(daily.sunset[i + 1], '[0-9]{{2}}:[0-9]{{2}}$')
+         THEN CAST(substr(daily.sunset[i + 1], -5, 2) AS INTEGER) * 60 + CAST(right(daily.sunset[i + 1], 2) AS INTEGER)
+    END AS fall
+  FROM series_days
+),
+means AS (
+  SELECT stateabbr, placename,
+         avg(daily.temperature_2m_mean[i + 1]) AS temp, avg(daily.apparent_temperature_mean[i + 1]) AS app_temp,
+         avg(daily.shortwave_radiation_sum[i + 1]) AS rad, avg(daily.precipitation_sum[i + 1]) AS prec,
+         avg(daily.rain_sum[i + 1]) AS rain, avg(daily.snowfall_sum[i + 1]) AS snow,
+         avg(daily.precipitation_hours[i + 1]) AS prec_hours, avg(fall - rise) AS sunlight_hours
+  FROM clocked GROUP BY stateabbr, placename
+),
+place_means AS (
+  SELECT m.stateabbr, m.placename, coalesce(o.new_name, m.placename) AS city_name,
+         round_even(CAST(temp AS DECIMAL(38, 10)), 2)::DOUBLE AS temp,
+         round_even(CAST(app_temp AS DECIMAL(38, 10)), 2)::DOUBLE AS app_temp,
+         round_even(CAST(rad AS DECIMAL(38, 10)), 2)::DOUBLE AS rad,
+         round_even(CAST(prec AS DECIMAL(38, 10)), 2)::DOUBLE AS prec,
+         round_even(CAST(rain AS DECIMAL(38, 10)), 2)::DOUBLE AS rain,
+         round_even(CAST(snow AS DECIMAL(38, 10)), 2)::DOUBLE AS snow,
+         round_even(CAST(prec_hours AS DECIMAL(38, 10)), 2)::DOUBLE AS prec_hours,
+         round_even(CAST(sunlight_hours AS DECIMAL(38, 10)), 2)::DOUBLE AS sunlight_hours
+  FROM means m
+  LEFT JOIN (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides) o
+    ON o.stateabbr = m.stateabbr AND o.placename = m.placename
+)"""
+
+_SELECTED_SCOPE = ("AND EXISTS (SELECT 1 FROM selected s "
+                   "WHERE s.stateabbr = d.stateabbr AND s.placename = d.placename)")
+
+SUN_MEANS_SQL = ("WITH " + SELECTED_PLACES_CTE + "," + _PLACE_MEANS_CTE.format(scope=_SELECTED_SCOPE)
+                 + "\nSELECT * FROM place_means")
+
+SUN_MEANS_ALL_PLACES_SQL = "WITH " + _PLACE_MEANS_CTE.format(scope="") + "\nSELECT * FROM place_means"
+
+SUN_DEPRESSION_ALL_PLACES_SQL = ("WITH " + SELECTED_PLACES_CTE + "," + _PLACE_MEANS_CTE.format(scope="") + """
+SELECT m.stateabbr, count(*) AS places,
+       round_even(CAST(avg(m.sunlight_hours) AS DECIMAL(38, 10)), 2)::DOUBLE AS sunlight_hours,
+       round_even(CAST(avg(m.rad) AS DECIMAL(38, 10)), 2)::DOUBLE AS radiation,
+       round_even(CAST(avg(l.depression) AS DECIMAL(38, 10)), 2)::DOUBLE AS depression
+FROM place_means m JOIN latest l ON l.stateabbr = m.stateabbr AND l.placename = m.placename
+WHERE l.depression IS NOT NULL
+GROUP BY m.stateabbr""")
+
+# Every rejected daily-series response with the first reason that applies.
+QUARANTINE_SQL = """
+WITH flagged AS (
+  SELECT fetch_id, stateabbr, placename,
+    CASE
+      WHEN http_status <> 200 OR daily IS NULL THEN 'failed'
+      WHEN coalesce(len(daily.time), 0) = 0 THEN 'empty'
+      WHEN EXISTS (SELECT 1 FROM (SELECT unnest([daily.sunrise, daily.sunset]) AS a) WHERE a IS NULL OR len(a) <> len(daily.time))
+        OR EXISTS (SELECT 1 FROM (SELECT unnest([daily.temperature_2m_mean, daily.apparent_temperature_mean,
+                     daily.shortwave_radiation_sum, daily.precipitation_sum, daily.rain_sum,
+                     daily.snowfall_sum, daily.precipitation_hours]) AS a) WHERE a IS NULL OR len(a) <> len(daily.time))
+        THEN 'misaligned'
+      WHEN list_bool_or(list_transform(daily.time, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.sunrise, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.sunset, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.temperature_2m_mean, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.apparent_temperature_mean, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.shortwave_radiation_sum, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.precipitation_sum, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.rain_sum, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.snowfall_sum, lambda x: x IS NULL))
+        OR list_bool_or(list_transform(daily.precipitation_hours, lambda x: x IS NULL))
+        THEN 'null_value'
+      WHEN list_bool_or(list_transform(list_concat(daily.sunrise, daily.sunset),
+             lambda x: NOT regexp_matches(x, '([01][0-9]|2[0-3]):[0-5][0-9]$')))
+        THEN 'bad_clock'
+    END AS reason
+  FROM daily_series
+)
+SELECT * FROM flagged WHERE reason IS NOT NULL"""

@@ -342,6 +342,8 @@ rows AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY state_id, rank, placename) AS BIGINT) AS id, city_name,
        CAST(state_id AS BIGINT) AS state_id,
-       round_even(temp_medium * 1.8 - 459.67, 2) AS temp, round_even(pressure_medium, 2) AS pressure,
-       round_even(humidity_medium, 2) AS humidity, round_even(clouds_medium, 2) AS clouds
+       round_even(CAST(temp_medium * 1.8 - 459.67 AS DECIMAL(38, 10)), 2)::DOUBLE AS temp,
+       round_even(CAST(pressure_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS pressure,
+       round_even(CAST(humidity_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS humidity,
+       round_even(CAST(clouds_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS clouds
 FROM rows"""

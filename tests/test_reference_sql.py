@@ -27,6 +27,12 @@ CASES = {
     "winter_climate_means": (climate.winter_climate_means_job, climate.WINTER_MEANS_SQL),
     "state_table_load": (warehouse.state_table_job, warehouse.STATE_TABLE_SQL),
     "weather_table_load": (warehouse.weather_table_job, warehouse.WEATHER_TABLE_SQL),
+    "winter_climate_all_places": (climate.winter_climate_all_places_job, climate.WINTER_MEANS_ALL_PLACES_SQL),
+    "climate_payload_quarantine": (climate.climate_payload_quarantine_job, climate.QUARANTINE_SQL),
+    "daily_sun_means": (daily.daily_sun_means_job, daily.SUN_MEANS_SQL),
+    "daily_sun_means_all_places": (daily.daily_sun_means_all_places_job, daily.SUN_MEANS_ALL_PLACES_SQL),
+    "sun_depression_all_places": (daily.sun_depression_all_places_job, daily.SUN_DEPRESSION_ALL_PLACES_SQL),
+    "daily_series_quarantine": (daily.daily_series_quarantine_job, daily.QUARANTINE_SQL),
 }
 
 
