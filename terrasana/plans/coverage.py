@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasana.operators.bounded import keep_keys
-from terrasana.plans.climate import winter_means
-from terrasana.plans.daily import series_means
+from terrasana.plans.climate import WINTER_MEANS_CTE, winter_means
+from terrasana.plans.daily import PLACE_MEANS_CTE, SELECTED_SCOPE, series_means
 from terrasana.plans.places import PLACE_KEY, select_largest_places
 from terrasana.plans.warehouse import usable_elevations
 from terrasana.sources.raw import RawTables
@@ -83,3 +83,19 @@ SELECT r.service, r.http_status, count(*) AS responses,
 FROM responses r
 LEFT JOIN ok ON ok.service = r.service AND ok.stateabbr = r.stateabbr AND ok.placename = r.placename
 GROUP BY r.service, r.http_status"""
+
+# Coverage of the selected places by usable climate, daily and elevation data.
+COVERAGE_SQL = "WITH " + WINTER_MEANS_CTE + "," + PLACE_MEANS_CTE.format(scope=SELECTED_SCOPE) + """,
+elev AS (
+  SELECT DISTINCT stateabbr, placename FROM elevation_responses
+  WHERE http_status = 200 AND len(response.elevation) >= 1
+)
+SELECT s.stateabbr, count(*) AS selected, count(w.placename) AS with_climate,
+       count(p.placename) AS with_daily, count(e.placename) AS with_elevation,
+       count(*) FILTER (WHERE w.placename IS NOT NULL AND p.placename IS NOT NULL
+                        AND e.placename IS NOT NULL) AS complete
+FROM selected s
+LEFT JOIN winter_means w ON w.stateabbr = s.stateabbr AND w.placename = s.placename
+LEFT JOIN place_means p ON p.stateabbr = s.stateabbr AND p.placename = s.placename
+LEFT JOIN elev e ON e.stateabbr = s.stateabbr AND e.placename = s.placename
+GROUP BY s.stateabbr"""

@@ -319,7 +319,7 @@ GROUP BY stateabbr, day"""
 # ``{scope}`` limits the responses (to the selected places, or to none). Means
 # are rounded through a 10-decimal value, so one within 1e-9 of a tie goes to
 # even, as bround does with the decimal form of a double.
-_PLACE_MEANS_CTE = """
+PLACE_MEANS_CTE = """
 last_series AS (
   SELECT * FROM (
     SELECT d.stateabbr, d.placename, d.daily,
@@ -364,15 +364,15 @@ place_means AS (
     ON o.stateabbr = m.stateabbr AND o.placename = m.placename
 )"""
 
-_SELECTED_SCOPE = ("AND EXISTS (SELECT 1 FROM selected s "
+SELECTED_SCOPE = ("AND EXISTS (SELECT 1 FROM selected s "
                    "WHERE s.stateabbr = d.stateabbr AND s.placename = d.placename)")
 
-SUN_MEANS_SQL = ("WITH " + SELECTED_PLACES_CTE + "," + _PLACE_MEANS_CTE.format(scope=_SELECTED_SCOPE)
+SUN_MEANS_SQL = ("WITH " + SELECTED_PLACES_CTE + "," + PLACE_MEANS_CTE.format(scope=SELECTED_SCOPE)
                  + "\nSELECT * FROM place_means")
 
-SUN_MEANS_ALL_PLACES_SQL = "WITH " + _PLACE_MEANS_CTE.format(scope="") + "\nSELECT * FROM place_means"
+SUN_MEANS_ALL_PLACES_SQL = "WITH " + PLACE_MEANS_CTE.format(scope="") + "\nSELECT * FROM place_means"
 
-SUN_DEPRESSION_ALL_PLACES_SQL = ("WITH " + SELECTED_PLACES_CTE + "," + _PLACE_MEANS_CTE.format(scope="") + """
+SUN_DEPRESSION_ALL_PLACES_SQL = ("WITH " + SELECTED_PLACES_CTE + "," + PLACE_MEANS_CTE.format(scope="") + """
 SELECT m.stateabbr, count(*) AS places,
        round_even(CAST(avg(m.sunlight_hours) AS DECIMAL(38, 10)), 2)::DOUBLE AS sunlight_hours,
        round_even(CAST(avg(m.rad) AS DECIMAL(38, 10)), 2)::DOUBLE AS radiation,

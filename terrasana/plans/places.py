@@ -390,3 +390,26 @@ ranked AS (
   FROM with_pop WHERE prn = 1
 ),
 selected AS (SELECT * FROM ranked WHERE rank <= 3)"""
+
+# Per extract threshold: records, places, places missed and places returned
+# stale, against each place's latest readable population.
+THRESHOLD_MEMBERSHIP_SQL = "WITH " + _TYPED_RECORDS_CTE + """,
+latest_population AS (
+  SELECT stateabbr, placename,
+         arg_max(population, record_seq) FILTER (WHERE population IS NOT NULL) AS population
+  FROM typed GROUP BY stateabbr, placename
+),
+returned AS (SELECT DISTINCT extract_threshold, stateabbr, placename FROM typed),
+thresholds AS (
+  SELECT extract_threshold, count(*) AS records, count(DISTINCT (stateabbr, placename)) AS places
+  FROM typed GROUP BY extract_threshold
+)
+SELECT t.extract_threshold, t.records, t.places,
+  (SELECT count(*) FROM latest_population l
+   WHERE l.population > t.extract_threshold
+     AND NOT EXISTS (SELECT 1 FROM returned r WHERE r.extract_threshold = t.extract_threshold
+                     AND r.stateabbr = l.stateabbr AND r.placename = l.placename)) AS missed,
+  (SELECT count(*) FROM returned r JOIN latest_population l USING (stateabbr, placename)
+   WHERE r.extract_threshold = t.extract_threshold
+     AND NOT coalesce(l.population > t.extract_threshold, false)) AS stale
+FROM thresholds t"""

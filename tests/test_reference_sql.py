@@ -33,6 +33,8 @@ CASES = {
     "daily_sun_means_all_places": (daily.daily_sun_means_all_places_job, daily.SUN_MEANS_ALL_PLACES_SQL),
     "sun_depression_all_places": (daily.sun_depression_all_places_job, daily.SUN_DEPRESSION_ALL_PLACES_SQL),
     "daily_series_quarantine": (daily.daily_series_quarantine_job, daily.QUARANTINE_SQL),
+    "enrichment_coverage": (coverage.enrichment_coverage_job, coverage.COVERAGE_SQL),
+    "threshold_membership": (places.threshold_membership_job, places.THRESHOLD_MEMBERSHIP_SQL),
 }
 
 
