@@ -61,6 +61,11 @@ def kelvin_to_fahrenheit(col) -> Column:
 
 
 def text_decimals(col, digits: int = 3) -> Column:
-    """A number as text with exactly ``digits`` digits after the point."""
+    """A number as text with exactly ``digits`` digits after the point.
+
+    The value is rounded by ``round_half_even`` first, so a computed value
+    that lies a few ulps off a decimal tie (0.18749999999999997 for 0.1875)
+    prints as the tie rounds, not as the noise falls.
+    """
     c = _c(col)
-    return F.when(c.isNotNull(), F.format_string(f"%.{digits}f", c))
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits}f", round_half_even(c, digits)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terrasana.functions import round_half_even, text_decimals
 from terrasana.operators.fit import ols, pearson, simple_fit
 from terrasana.operators.scaling import min_max_scale
-from terrasana.plans.warehouse import build_tables, commit_warehouse, new_store
+from terrasana.plans.warehouse import WAREHOUSE_CTE, build_tables, commit_warehouse, new_store
 from terrasana.schemas import HEALTH_MEASURES
 from terrasana.session import work_dir
 from terrasana.sources.outputs import output_path, write_lines, write_records, write_table
@@ -385,3 +385,143 @@ def report_suite_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     tables = commit_warehouse(RawTables(spark, tables_dir), store)
     suite_dir = out_dir.rstrip("/") if out_dir else work_dir(spark, "report-suite")
     return run_suite(tables, suite_dir)
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the reports return,
+# built on the warehouse tables of WAREHOUSE_CTE; tests compare the reports
+# with it. Rounding goes through a 10-decimal value, as round_half_even does.
+
+def _r2(expr: str) -> str:
+    return f"round_even(CAST({expr} AS DECIMAL(38, 10)), 2)::DOUBLE"
+
+
+def _scaled(col: str, factor: str) -> str:
+    lo, hi = f"min({col}) OVER ()", f"max({col}) OVER ()"
+    return f"CASE WHEN {hi} <> {lo} THEN ({col} - {lo}) / ({hi} - {lo}) * {factor} END"
+
+
+_OVERVIEW_MEANS_CTE = WAREHOUSE_CTE + """,
+overview_means AS (
+  SELECT st.state_abbr AS state, st.id AS state_id, m.depression_avg, m.mental_health_not_good_avg,
+         m.sleep_less_than_7_avg, m.no_leisure_physical_activity_avg
+  FROM state_table st LEFT JOIN (
+    SELECT state_id, """ + ", ".join(f"{_r2(f'avg({m})')} AS {c}" for c, m in OVERVIEW_COLUMNS.items()) + """
+    FROM health_table
+    WHERE depression IS NOT NULL AND mh_not_good IS NOT NULL
+      AND sleep_less_7 IS NOT NULL AND no_leis_phy_act IS NOT NULL
+    GROUP BY state_id) m ON m.state_id = st.id
+)"""
+
+_SCALED_OVERVIEW = ("SELECT state, state_id, "
+                    + ", ".join(f"{_r2(_scaled(c, '10'))} AS {c}" for c in OVERVIEW_COLUMNS))
+
+OVERVIEW_SQL = "WITH " + _OVERVIEW_MEANS_CTE + "\n" + _SCALED_OVERVIEW + "\nFROM overview_means"
+
+OVERVIEW_CARRIED_SQL = "WITH " + _OVERVIEW_MEANS_CTE + """,
+sourced AS (
+  SELECT *, last_value(CASE WHEN depression_avg IS NOT NULL THEN state_id END IGNORE NULLS)
+              OVER (ORDER BY state_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS src
+  FROM overview_means
+),
+carried AS (
+  SELECT s.state, s.state_id, """ + ", ".join(f"v.{c}" for c in OVERVIEW_COLUMNS) + """
+  FROM sourced s LEFT JOIN overview_means v ON v.state_id = s.src
+)
+""" + _SCALED_OVERVIEW + "\nFROM carried"
+
+HEATMAP_CELLS_SQL = ("WITH " + _OVERVIEW_MEANS_CTE + ",\noverview AS (" + _SCALED_OVERVIEW
+                     + " FROM overview_means)\n") + \
+    "\nUNION ALL\n".join(
+        f"SELECT state, '{c}' AS measure, {c} AS value, state_id AS row_order, CAST({i} AS INTEGER) AS col_order "
+        f"FROM overview" for i, c in enumerate(OVERVIEW_COLUMNS))
+
+_SUN_HEALTH_CTE = WAREHOUSE_CTE + """,
+sun_health AS (
+  SELECT st.state_abbr AS state, st.id AS state_id, su.city_name, su.sunlight_hours, su.rad, h.depression
+  FROM sun_table su JOIN health_table h ON h.city_id = su.city_id JOIN state_table st ON st.id = su.state_id
+  WHERE h.depression IS NOT NULL
+),
+by_state AS (
+  SELECT state, state_id, """ + _r2("avg(sunlight_hours)") + " AS sunlight_hours, " + \
+    _r2("avg(rad)") + " AS radiation, " + _r2("avg(depression)") + """ AS depression
+  FROM sun_health GROUP BY state, state_id
+)"""
+
+SUN_BY_STATE_SQL = "WITH " + _SUN_HEALTH_CTE + "\nSELECT * FROM by_state"
+
+RANKING_SQL = "WITH " + _SUN_HEALTH_CTE + """
+SELECT state, depression, CAST(row_number() OVER (ORDER BY depression DESC NULLS LAST, state_id) AS INTEGER) AS position
+FROM by_state"""
+
+TREND_LINES_SQL = "WITH " + _SUN_HEALTH_CTE + """,
+points AS (
+  SELECT 'sunlight_hours' AS predictor, state, sunlight_hours AS x, depression AS y FROM by_state
+  UNION ALL
+  SELECT 'radiation', state, radiation, depression FROM by_state
+),
+lines AS (
+  SELECT predictor,
+         CASE WHEN count(DISTINCT x) FILTER (WHERE y IS NOT NULL) >= 2 THEN regr_slope(y, x) END AS slope,
+         CASE WHEN count(DISTINCT x) FILTER (WHERE y IS NOT NULL) >= 2 THEN regr_intercept(y, x) END AS intercept
+  FROM points GROUP BY predictor
+)
+SELECT p.predictor, p.state, p.x, p.y, l.slope, l.intercept, l.slope * p.x + l.intercept AS fitted
+FROM points p LEFT JOIN lines l USING (predictor)"""
+
+SUN_BY_CITY_SQL = "WITH " + _SUN_HEALTH_CTE + """
+SELECT state, city_name, """ + _r2("sunlight_hours") + " AS sunlight_hours, " + _r2("depression") + \
+    " AS depression, " + _r2("rad") + " AS radiation FROM sun_health"
+
+TEMPERATURE_BY_CITY_SQL = "WITH " + WAREHOUSE_CTE + """
+SELECT st.state_abbr AS state, w.city_name, """ + _r2("w.temp") + " AS temperature, " + \
+    _r2("h.depression") + """ AS depression
+FROM weather_table w JOIN health_table h ON h.city_id = w.id JOIN state_table st ON st.id = w.state_id
+WHERE h.depression IS NOT NULL"""
+
+ELEVATION_BY_CITY_SQL = "WITH " + WAREHOUSE_CTE + """
+SELECT st.state_abbr AS state, e.city_name, """ + _r2("e.elevation") + " AS elevation, " + \
+    _r2("h.depression") + """ AS depression
+FROM elevation_table e JOIN health_table h ON h.city_id = e.city_id JOIN state_table st ON st.id = e.state_id
+WHERE h.depression IS NOT NULL"""
+
+_RAW_SCALED_CTE = WAREHOUSE_CTE + """,
+raw_means AS (
+  SELECT st.state_abbr AS state, """ + ", ".join(f"avg(h.{m}) AS {m}_raw" for m in RADAR_AXES) + """
+  FROM health_table h JOIN state_table st ON st.id = h.state_id GROUP BY st.state_abbr
+),
+raw_scaled AS (
+  SELECT *, """ + ", ".join(f"{_scaled(f'{m}_raw', '1.0')} AS {m}_scaled" for m in RADAR_AXES) + """
+  FROM raw_means
+)"""
+
+RADAR_SQL = "WITH " + _RAW_SCALED_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT state, '{m}' AS axis, CAST({i} AS INTEGER) AS axis_index, 2 * pi() * {i} / 4 AS angle_rad, "
+    f"CAST(90.0 * {i} AS DOUBLE) AS angle_deg, {m}_raw AS raw_mean, {m}_scaled AS scaled, {m}_scaled * 4 / 5 AS radius "
+    f"FROM raw_scaled" for i, m in enumerate(RADAR_AXES))
+
+RAW_AND_SCALED_SQL = "WITH " + _RAW_SCALED_CTE + "\nSELECT state, " + ", ".join(
+    f"{m}_raw, {m}_scaled, printf('%.3f', round_even(CAST({m}_scaled AS DECIMAL(38, 10)), 3)::DOUBLE) AS {m}_text"
+    for m in RADAR_AXES) + "\nFROM raw_scaled"
+
+CITY_PROFILE_SQL = "WITH " + WAREHOUSE_CTE + """
+SELECT w.id AS city_id, st.state_abbr AS state, w.city_name, w.temp, w.pressure, w.humidity, w.clouds,
+       h.depression, h.mh_not_good, h.sleep_less_7, h.no_leis_phy_act, e.elevation,
+       su.sunlight_hours, su.rad, su.snow, su.prec
+FROM weather_table w
+LEFT JOIN state_table st ON st.id = w.state_id
+LEFT JOIN health_table h ON h.city_id = w.id
+LEFT JOIN elevation_table e ON e.city_id = w.id
+LEFT JOIN sun_table su ON su.city_id = w.id"""
+
+CORRELATION_SQL = "WITH profiles AS (" + CITY_PROFILE_SQL + "\n)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{p}' AS predictor, count(*) FILTER (WHERE depression IS NOT NULL AND {p} IS NOT NULL) AS n, "
+    f"CASE WHEN count(*) FILTER (WHERE depression IS NOT NULL AND {p} IS NOT NULL) >= 2 "
+    f"AND var_pop({p}) FILTER (WHERE depression IS NOT NULL) > 0 "
+    f"AND var_pop(depression) FILTER (WHERE {p} IS NOT NULL) > 0 "
+    f"THEN corr(depression, {p}) END AS r FROM profiles" for p in CORRELATION_PREDICTORS)
+
+SHARED_CLIMATE_TUPLES_SQL = "WITH " + WAREHOUSE_CTE + """
+SELECT w.temp, w.pressure, w.humidity, w.clouds, count(*) AS city_count,
+       list_sort(list(st.state_abbr || '/' || w.city_name)) AS cities
+FROM weather_table w JOIN state_table st ON st.id = w.state_id
+GROUP BY w.temp, w.pressure, w.humidity, w.clouds HAVING count(*) >= 2"""

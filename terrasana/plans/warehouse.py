@@ -27,7 +27,7 @@ from terrasana.operators.bounded import keep_keys
 from terrasana.operators.ids import sequential_ids
 from terrasana.operators.latest import latest_per_key
 from terrasana.plans.climate import WINTER_MEANS_CTE, winter_means
-from terrasana.plans.daily import series_means
+from terrasana.plans.daily import PLACE_MEANS_CTE, SELECTED_SCOPE, series_means
 from terrasana.plans.places import (
     PLACE_KEY,
     apply_name_overrides,
@@ -347,3 +347,56 @@ SELECT CAST(row_number() OVER (ORDER BY state_id, rank, placename) AS BIGINT) AS
        round_even(CAST(humidity_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS humidity,
        round_even(CAST(clouds_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS clouds
 FROM rows"""
+
+# All five tables loaded into empty targets, as CTEs ending in state_table,
+# weather_table, health_table, sun_table and elevation_table; the report SQL
+# builds on them.
+WAREHOUSE_CTE = (WINTER_MEANS_CTE + "," + PLACE_MEANS_CTE.format(scope=SELECTED_SCOPE) + ","
+                 + _STATE_IDS_CTE + """,
+overrides AS (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides),
+state_table AS (SELECT CAST(state_id AS BIGINT) AS id, stateabbr AS state_abbr FROM state_ids),
+weather_table AS (
+  SELECT CAST(row_number() OVER (ORDER BY i.state_id, s.rank, w.placename) AS BIGINT) AS id, w.city_name,
+         CAST(i.state_id AS BIGINT) AS state_id,
+         round_even(CAST(w.temp_medium * 1.8 - 459.67 AS DECIMAL(38, 10)), 2)::DOUBLE AS temp,
+         round_even(CAST(w.pressure_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS pressure,
+         round_even(CAST(w.humidity_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS humidity,
+         round_even(CAST(w.clouds_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS clouds
+  FROM winter_means w
+  JOIN selected s ON s.stateabbr = w.stateabbr AND s.placename = w.placename
+  JOIN state_ids i ON i.stateabbr = w.stateabbr
+),
+loaded_cities AS (
+  SELECT t.id AS city_id, t.state_id, i.stateabbr, t.city_name
+  FROM weather_table t JOIN state_ids i ON i.state_id = t.state_id
+),
+health_table AS (
+  SELECT k.city_id, k.city_name, k.state_id, s.depression, s.mh_not_good, s.sleep_less_7, s.no_leis_phy_act
+  FROM selected s
+  LEFT JOIN overrides o ON o.stateabbr = s.stateabbr AND o.placename = s.placename
+  JOIN loaded_cities k ON k.stateabbr = s.stateabbr AND k.city_name = coalesce(o.new_name, s.placename)
+),
+sun_table AS (
+  SELECT k.city_id, k.city_name, k.state_id, m.temp, m.app_temp, m.rad, m.prec, m.rain, m.snow,
+         m.prec_hours, m.sunlight_hours
+  FROM place_means m JOIN loaded_cities k ON k.stateabbr = m.stateabbr AND k.city_name = m.city_name
+),
+last_elevation AS (
+  SELECT * FROM (
+    SELECT e.stateabbr, e.placename, e.response.elevation[1] AS elevation,
+           row_number() OVER (PARTITION BY e.stateabbr, e.placename ORDER BY e.fetched_at DESC, e.fetch_id DESC) AS rn
+    FROM elevation_responses e
+    WHERE e.http_status = 200 AND len(e.response.elevation) >= 1
+      AND EXISTS (SELECT 1 FROM selected s WHERE s.stateabbr = e.stateabbr AND s.placename = e.placename))
+  WHERE rn = 1
+),
+elevation_table AS (
+  SELECT k.city_id, k.city_name, k.state_id, e.elevation
+  FROM last_elevation e
+  LEFT JOIN overrides o ON o.stateabbr = e.stateabbr AND o.placename = e.placename
+  JOIN loaded_cities k ON k.stateabbr = e.stateabbr AND k.city_name = coalesce(o.new_name, e.placename)
+)""")
+
+HEALTH_TABLE_SQL = "WITH " + WAREHOUSE_CTE + "\nSELECT * FROM health_table"
+SUN_TABLE_SQL = "WITH " + WAREHOUSE_CTE + "\nSELECT * FROM sun_table"
+ELEVATION_TABLE_SQL = "WITH " + WAREHOUSE_CTE + "\nSELECT * FROM elevation_table"

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from terrasana.plans import climate, coverage, daily, places, warehouse
+from terrasana.plans import climate, coverage, daily, places, reports, warehouse
 
 RAW = ["place_records", "climate_normals", "daily_series", "elevation_responses", "name_overrides"]
 
@@ -35,6 +35,24 @@ CASES = {
     "daily_series_quarantine": (daily.daily_series_quarantine_job, daily.QUARANTINE_SQL),
     "enrichment_coverage": (coverage.enrichment_coverage_job, coverage.COVERAGE_SQL),
     "threshold_membership": (places.threshold_membership_job, places.THRESHOLD_MEMBERSHIP_SQL),
+    "health_table_upsert": (warehouse.health_table_job, warehouse.HEALTH_TABLE_SQL),
+    "sun_table_upsert": (warehouse.sun_table_job, warehouse.SUN_TABLE_SQL),
+    "elevation_table_load": (warehouse.elevation_table_job, warehouse.ELEVATION_TABLE_SQL),
+    "state_health_overview": (reports.state_health_overview_job, reports.OVERVIEW_SQL),
+    "overview_carry_forward": (reports.overview_carry_forward_job, reports.OVERVIEW_CARRIED_SQL),
+    "overview_heatmap_cells": (reports.overview_heatmap_cells_job, reports.HEATMAP_CELLS_SQL),
+    "sun_depression_by_state": (reports.sun_depression_by_state_job, reports.SUN_BY_STATE_SQL),
+    "depression_state_ranking": (reports.depression_state_ranking_job, reports.RANKING_SQL),
+    "depression_trend_lines": (reports.depression_trend_lines_job, reports.TREND_LINES_SQL),
+    "sun_depression_by_city": (reports.sun_depression_by_city_job, reports.SUN_BY_CITY_SQL),
+    "temperature_depression_by_city": (reports.temperature_depression_by_city_job,
+                                       reports.TEMPERATURE_BY_CITY_SQL),
+    "elevation_depression_by_city": (reports.elevation_depression_by_city_job, reports.ELEVATION_BY_CITY_SQL),
+    "radar_profile": (reports.radar_profile_job, reports.RADAR_SQL),
+    "raw_and_scaled_report": (reports.raw_and_scaled_report_job, reports.RAW_AND_SCALED_SQL),
+    "city_profile_wide": (reports.city_profile_wide_job, reports.CITY_PROFILE_SQL),
+    "depression_climate_correlation": (reports.depression_climate_correlation_job, reports.CORRELATION_SQL),
+    "shared_climate_tuples": (reports.shared_climate_tuples_job, reports.SHARED_CLIMATE_TUPLES_SQL),
 }
 
 
