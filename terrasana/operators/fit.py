@@ -60,18 +60,16 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     """
     xs = list(xs)
     rows = df.select(y, *xs).dropna()
-    means = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("m_y"),
-                     *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(xs)])
-    # Centre on the means (held as scalar subqueries) for a well-conditioned sum.
-    centred = rows.select(
-        (F.col(y) - means.select("m_y").scalar()).alias("y"),
-        *[(F.col(x) - means.select(f"m_{i}").scalar()).alias(f"x{i}") for i, x in enumerate(xs)])
     p = len(xs)
-    sums = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"c_{i}_{j}")
-            for i in range(p) for j in range(i, p)]
-    sums += [F.sum(F.col(f"x{i}") * F.col("y")).alias(f"c_{i}_y") for i in range(p)]
-    sums.append(F.sum(F.col("y") * F.col("y")).alias("c_y_y"))
-    moments = _attach(centred.agg(*sums), means)
+    # One pass: covar_pop merges centred co-moments across partitions in a
+    # numerically stable way, so n * covar_pop is the centred cross-product
+    # sum without a separate pass for the means.
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("m_y")]
+    aggs += [F.avg(x).alias(f"m_{i}") for i, x in enumerate(xs)]
+    aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c_{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [F.covar_pop(xs[i], y).alias(f"c_{i}_y") for i in range(p)]
+    aggs.append(F.var_pop(y).alias("c_y_y"))
+    moments = rows.agg(*aggs)
 
     def solve_moments(moments: pd.Series) -> pd.DataFrame:
         n = int(moments["n"])
@@ -80,10 +78,10 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
                               "n": [n] * (p + 1), "r2": [None] * (p + 1)})
         if n < p + 1:
             return empty
-        sxx = np.array([[moments[f"c_{i}_{j}" if i <= j else f"c_{j}_{i}"] for j in range(p)]
-                        for i in range(p)], dtype=float)
-        sxy = np.array([moments[f"c_{i}_y"] for i in range(p)], dtype=float)
-        syy = float(moments["c_y_y"])
+        sxx = n * np.array([[moments[f"c_{i}_{j}" if i <= j else f"c_{j}_{i}"] for j in range(p)]
+                            for i in range(p)], dtype=float)
+        sxy = n * np.array([moments[f"c_{i}_y"] for i in range(p)], dtype=float)
+        syy = n * float(moments["c_y_y"])
         scale = np.sqrt(np.diag(sxx))
         if np.any(scale <= 0) or not np.all(np.isfinite(sxx)):
             return empty
@@ -108,9 +106,3 @@ def ols(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     schema = _OLS_SCHEMA
     return moments.mapInPandas(solve, schema)
 
-
-def _attach(sums: DataFrame, means: DataFrame) -> DataFrame:
-    """Add the mean columns (scalar subqueries) to the one-row sums frame."""
-    cols = [F.col(c) for c in sums.columns]
-    cols += [means.select(c).scalar().alias(c) for c in means.columns]
-    return sums.select(*cols)
