@@ -7,6 +7,7 @@ work on tiny inputs; city-level joins are equi-joins on the city id.
 """
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -274,6 +275,9 @@ SUITE = {
     "scatter_viewport": scatter_points,
 }
 
+# Reports written at the same time by the suite.
+SUITE_WRITERS = 4
+
 
 def run_suite(tables, suite_dir: str) -> DataFrame:
     """Write every report under ``suite_dir/<name>``, then the manifest.
@@ -282,11 +286,16 @@ def run_suite(tables, suite_dir: str) -> DataFrame:
     was written; a suite folder without it is incomplete and must not be read.
     Any failing report fails the whole suite before the manifest exists.
     """
-    counts = []
-    for name, report in SUITE.items():
-        written = write_table(report(tables), f"{suite_dir}/{name}")
-        counts.append(written.agg(F.lit(name).alias("report"),
-                                  F.count(F.lit(1)).alias("row_count")))
+    def write_one(name):
+        written = write_table(SUITE[name](tables), f"{suite_dir}/{name}")
+        return written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"))
+
+    # The reports are independent jobs over small warehouse tables; submitting
+    # them from a few driver threads lets their stages share the executors
+    # instead of running one short job after another.
+    with ThreadPoolExecutor(max_workers=SUITE_WRITERS) as pool:
+        futures = [pool.submit(write_one, name) for name in SUITE]
+    counts = [f.result() for f in futures]
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)

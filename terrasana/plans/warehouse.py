@@ -18,6 +18,8 @@ through a versioned store, so a table is replaced whole or not at all and a
 rerun changes nothing.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -271,15 +273,21 @@ def commit_warehouse(raw: RawTables, store: TableStore, label: str = "build",
     out["weather"] = store.commit("weather", load_weather(
         weather_candidates(src.weather_rows(), out["state"]), current("weather")), label)
     keys = city_keys(out["weather"], out["state"])
-    if "health" in wanted:
-        out["health"] = store.commit("health", upsert(health_source(src.health_rows(), keys),
-                                                      current("health")), label)
-    if "elevation" in wanted:
-        out["elevation"] = store.commit("elevation", load_elevation(
-            elevation_source(src.elevation_rows(), keys), current("elevation")), label)
-    if "sun" in wanted:
-        out["sun"] = store.commit("sun", upsert(sun_source(src.sun_rows(), keys),
-                                                current("sun")), label)
+    children = {
+        "health": lambda: upsert(health_source(src.health_rows(), keys), current("health")),
+        "elevation": lambda: load_elevation(elevation_source(src.elevation_rows(), keys),
+                                            current("elevation")),
+        "sun": lambda: upsert(sun_source(src.sun_rows(), keys), current("sun")),
+    }
+    # The three child tables depend only on the committed parents, so their
+    # jobs are submitted together and share the executors; each table still
+    # commits whole, and a failure in any of them fails the load.
+    todo = [name for name in children if name in wanted]
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        futures = {name: pool.submit(lambda n: store.commit(n, children[n](), label), name)
+                   for name in todo}
+    for name, future in futures.items():
+        out[name] = future.result()
     return out
 
 
