@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from terrasana.plans import daily, places, warehouse
@@ -121,3 +122,27 @@ def test_incremental_load_after_restart_equals_full_build(spark, small_dir, out_
         w = t["weather"].join(t["state"].withColumnRenamed("id", "state_id"), "state_id")
         return sorted((r.state_abbr, r.city_name, r.temp) for r in w.collect())
     assert cities(got) == cities(want)
+
+
+def test_report_suite_manifest_counts_stored_reports(spark, small_dir, out_dir):
+    from terrasana.plans import reports
+    suite_dir = os.path.join(out_dir, "suite")
+    manifest = {r.report: r.row_count
+                for r in reports.report_suite_job(spark, small_dir, suite_dir).collect()}
+    assert set(manifest) == set(reports.SUITE)
+    for name, count in manifest.items():
+        assert spark.read.parquet(os.path.join(suite_dir, name)).count() == count
+
+
+def test_report_suite_writes_no_manifest_when_a_report_fails(spark, small_dir, out_dir,
+                                                              monkeypatch):
+    from terrasana.plans import reports
+
+    def broken(tables):
+        raise ValueError("report failed")
+
+    monkeypatch.setitem(reports.SUITE, "broken_report", broken)
+    suite_dir = os.path.join(out_dir, "suite")
+    with pytest.raises(ValueError):
+        reports.report_suite_job(spark, small_dir, suite_dir)
+    assert not os.path.exists(os.path.join(suite_dir, "_manifest"))
