@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasana.llm import byte_pairs, exact, packing, quality, token_store
+from terrasana.llm import byte_pairs, exact, packing, quality, repeats, simhash, token_store
 from terrasana.session import work_dir
 
 
@@ -63,3 +63,16 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     verdicts = index.add(table(spark, tables_dir, "documents"))
     return verdicts.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                            F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints of three-word shingles link at three differing bits or fewer."""
+    groups = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=3, max_distance=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the 50-byte strings of earlier ones; sizes, spans and a digest of what stays."""
+    cleaned = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
