@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasana.llm import byte_pairs, exact, packing, quality, repeats, simhash, token_store
+from terrasana.llm import byte_pairs, exact, language, packing, quality, repeats, simhash, token_store, warc
 from terrasana.session import work_dir
 
 
@@ -76,3 +76,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                           F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document; a fifth of the documents, chosen by doc_id, teach nothing."""
+    held_out = F.expr("crc32(CAST(CAST(doc_id AS string) AS binary)) % 5 = 0")
+    docs = table(spark, tables_dir, "documents")
+    model = language.train(docs.filter(~F.coalesce(held_out, F.lit(False))))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read every record back through the index."""
+    index = warc.write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "archives"))
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
