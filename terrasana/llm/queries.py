@@ -10,7 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasana.llm import byte_pairs, exact, language, packing, quality, repeats, simhash, token_store, warc
+from terrasana.llm import (byte_pairs, exact, language, packing, perplexity, quality, repeats, simhash, token_store,
+                           warc)
 from terrasana.session import work_dir
 
 
@@ -91,3 +92,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and read every record back through the index."""
     index = warc.write_archives(table(spark, tables_dir, "pages"), work_dir(spark, "archives"))
     return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a character model of the documents that are labelled good and not toxic."""
+    trusted = table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
+    return perplexity.judge(table(spark, tables_dir, "documents"), trusted)
