@@ -17,10 +17,10 @@ the one with the least hash. Equal passages have equal anchors. The documents ar
 into chunks by ascending doc_id, and then:
 
 1. Each chunk sends the bucket of each anchor once, with the bucket of the whole stretch
-   around it. Anchors that only one chunk has are settled there. Stretches that are the
-   same everywhere belong to the earliest chunk and go from the others.
-2. Where stretches around one anchor differ, chunks send the depth-50 buckets of the
-   passages themselves, each once.
+   around it. Anchors that only one chunk has are settled there. Of equal stretches the
+   earliest chunk keeps its own and the others lose theirs.
+2. Where different stretches around one anchor are left, their chunks send the depth-50
+   buckets of the passages themselves, each once.
 3. Each chunk removes what an earlier chunk or an earlier document of its own has.
 
 A chunk sends any bucket at most once, however often a passage occurs, so that even a
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WIDTH, ANCHOR = 50, 24
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 KNOTS = 64
 HERE, GONE, DIFFERS = 0, 1, 2
 SENT = "bucket int, chunk int, names binary, stretches binary"
@@ -88,9 +88,10 @@ class Suffixes:
         if rest and size > rest:
             least = np.minimum(least[:-rest], least[rest:])
         counts = np.maximum(sizes - WIDTH + 1, 0)
-        document = np.repeat(np.arange(len(texts)), counts)
+        document = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
         places = np.arange(len(document)) + np.repeat(self.starts - np.cumsum(counts) + counts, counts)
         anchors = (least[places] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        del least
         new = np.ones(len(places), bool)
         new[1:] = (np.diff(anchors) != 0) | (np.diff(document) != 0)
         edges = np.flatnonzero(new)
@@ -98,7 +99,7 @@ class Suffixes:
         self.last = places[np.append(edges[1:], len(places))[:len(edges)] - 1]  # the last one
         self.document = documents[document[edges]]
         anchor = anchors[edges]
-        self.anchor = bucket_24[anchor]                                # and the bucket of its anchor
+        self.anchor = mixed(bucket_24[anchor])  # and its anchor's bucket, named anew as least hashes are uneven
         shape = ((self.last - self.first) << 8 | anchor - self.first).astype(np.uint64)
         self.stretch = mixed(mixed(self.passages[self.first], self.passages[self.last]), shape)
 
@@ -137,17 +138,18 @@ def compared(step: int, sent: pa.Table) -> pa.Table:
     kind = "<u4" if step == 1 else "<u8"
     lists = [np.frombuffer(x, kind) for x in sent["names"].to_pylist()]
     names = np.concatenate(lists)
-    order = np.argsort(names, kind="stable")  # equal names stay in the order of their chunks
-    ranked = names[order]
-    new = np.ones(len(names), bool)
-    new[1:] = ranked[1:] != ranked[:-1]
-    edges = np.flatnonzero(new)
-    codes = np.where(new, HERE, GONE).astype(np.uint8)
+    stretches = np.frombuffer(b"".join(sent["stretches"].to_pylist()), "<u8")
+    # Equal names, and stretches within a name, stay in the order of their chunks.
+    order = np.lexsort((stretches, names)) if step == 1 else np.argsort(names, kind="stable")
+    first_of_name = np.append(True, np.diff(names[order]) != 0)[:len(names)]
     if step == 1:
-        stretches = np.concatenate([np.frombuffer(x, "<u8") for x in sent["stretches"].to_pylist()])[order]
-        several = np.diff(np.append(edges, len(names))) > 1
-        differs = (np.minimum.reduceat(stretches, edges) != np.maximum.reduceat(stretches, edges)) | (stretches[edges] == 0)
-        codes[np.repeat(several & differs, np.diff(np.append(edges, len(names))))] = DIFFERS
+        stretches = stretches[order]
+        first = first_of_name | np.append(True, np.diff(stretches) != 0) | (stretches == 0)
+        edges = np.flatnonzero(first_of_name)
+        forms = np.repeat(np.add.reduceat(first, edges, dtype=np.int64), np.diff(np.append(edges, len(names))))
+        codes = np.where(first, np.where(forms > 1, DIFFERS, HERE), GONE).astype(np.uint8)
+    else:
+        codes = np.where(first_of_name, HERE, GONE).astype(np.uint8)
     placed = np.empty_like(codes)
     placed[order] = codes
     cuts = np.cumsum([0, *map(len, lists)]).tolist()
