@@ -32,13 +32,15 @@ def simple_fit(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     """Per group: n pairs with both values and their Pearson correlation.
 
-    r is null with fewer than two pairs or when either variable is constant.
+    r is null with fewer than two pairs or when either variable is constant. A
+    group without any pair keeps its row, with n = 0.
     """
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    paired = F.col(x).isNotNull() & F.col(y).isNotNull()
+    rows = df.withColumns({x: F.when(paired, F.col(x)), y: F.when(paired, F.col(y))})
     # corr() divides by zero (an error under ANSI mode) for a constant
     # variable, so r is built from population moments with a guarded division.
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    out = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), r.alias("_r"))
+    out = rows.groupBy(*by).agg(F.count(x).alias("n"), r.alias("_r"))
     ok = (F.col("n") >= 2) & F.col("_r").isNotNull()
     return out.select(*by, "n", F.when(ok & ~F.isnan("_r"), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_r")))).alias("r"))
 

@@ -31,7 +31,7 @@ WINTER_COLUMNS = [f"{f}_medium" for f in CLIMATE_FIELDS]
 
 
 def _is_winter(month: Column) -> Column:
-    return month.isin(WINTER_MONTHS)
+    return F.coalesce(month.isin(WINTER_MONTHS), F.lit(False))
 
 
 def _lacks_median(r: Column) -> Column:

@@ -221,8 +221,37 @@ def sun_depression_all_places(responses: DataFrame, records: DataFrame,
                  round_half_even(F.avg("depression"), 2).alias("depression")))
 
 
+def longest_freezes(responses: DataFrame, records: DataFrame, freezing: float = 32.0) -> DataFrame:
+    """Per place: its freezing days, the longest spell of them and depression.
+
+    The dates are reduced inside each response row before the last response of a
+    place is picked. Less its position in the ascending list of freezing dates, a
+    date is the same for all dates of one spell.
+    """
+    cold = F.filter(F.arrays_zip(_d("time").alias("time"), _d("temperature_2m_mean").alias("value")),
+                    lambda day: day["value"] < freezing)
+    dates = F.array_sort(F.array_distinct(F.array_compact(F.transform(cold, lambda day: parse_date(day["time"])))))
+    rows = usable_daily(responses).select(*PLACE_KEY, *RESPONSE_ORDER, F.size(_d("time")).alias("days"),
+                                          dates.alias("dates"))
+    latest = latest_per_key(rows, PLACE_KEY, RESPONSE_ORDER, ["days", "dates"]).where("days > 0")
+    spells = latest.withColumn("spells", F.expr("transform(dates, (day, i) -> date_sub(day, i))")).select(
+        *PLACE_KEY, F.coalesce(F.size("dates"), F.lit(0)).alias("freezing_days"), F.expr("""
+            array_max(transform(array_distinct(spells), spell -> struct(
+                size(filter(spells, other -> other = spell)) AS length,
+                -unix_date(get(dates, int(array_position(spells, spell)) - 1)) AS earlier)))""").alias("longest"))
+    health = latest_place_records(type_place_records(records)).select(*PLACE_KEY, "depression")
+    return spells.join(health, PLACE_KEY, "left").select(
+        *PLACE_KEY, "freezing_days", F.coalesce("longest.length", F.lit(0)).alias("longest_spell"),
+        F.date_from_unix_date(-F.col("longest.earlier")).alias("spell_start"), "depression")
+
+
 # Jobs of (spark, tables_dir).
 
+
+def longest_freezes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return longest_freezes(raw.daily_series, raw.place_records)
+
 def daily_observations_job(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     return write_table(day_rows(RawTables(spark, tables_dir).daily_series),

@@ -158,9 +158,11 @@ def depression_ranking(by_state: DataFrame) -> DataFrame:
     return by_state.select("state", "depression", F.row_number().over(w).cast("int").alias("position"))
 
 
-def _raw_scaled(tables) -> DataFrame:
+def _raw_scaled(tables, missing: float | None = None) -> DataFrame:
+    """Per state: raw and 0-1 scaled health means; missing values are left out or count as ``missing``."""
     h = tables["health"].join(_states(tables), "state_id", "inner")
-    means = h.groupBy("state").agg(*[F.avg(m).alias(f"{m}_raw") for m in RADAR_AXES])
+    value = (lambda m: F.col(m)) if missing is None else (lambda m: F.coalesce(m, F.lit(missing)))
+    means = h.groupBy("state").agg(*[F.avg(value(m)).alias(f"{m}_raw") for m in RADAR_AXES])
     return min_max_scale(means, [f"{m}_raw" for m in RADAR_AXES], 1.0, "_s")
 
 
@@ -190,13 +192,24 @@ def raw_and_scaled(tables) -> DataFrame:
     return sc.select(*cols)
 
 
-def fixed_width_lines(report: DataFrame, width: int = 12) -> DataFrame:
-    """The raw-and-scaled report as fixed-width text lines (one ``value`` column)."""
-    parts = [F.rpad(F.col("state"), 6, " ")]
+def zero_filled_means(tables) -> DataFrame:
+    """Per state: raw and 0-1 scaled health means in which a missing measure counts as 0."""
+    sc = _raw_scaled(tables, missing=0.0)
+    return sc.select("state", *[c for m in RADAR_AXES for c in (
+        F.col(f"{m}_raw"), F.col(f"{m}_raw_s").alias(f"{m}_scaled"))])
+
+
+def fixed_width_lines(report: DataFrame) -> DataFrame:
+    """The raw-and-scaled report as text lines (one ``value`` column), each field as wide as its longest value."""
+    fields = {"state": F.coalesce("state", F.lit(""))}
     for m in RADAR_AXES:
-        raw = F.coalesce(text_decimals(F.col(f"{m}_raw"), 3), F.lit("NaN"))
-        parts += [F.lpad(raw, width, " "), F.lpad(F.coalesce(F.col(f"{m}_text"), F.lit("NaN")), width, " ")]
-    return report.select(F.concat(*parts).alias("value"))
+        fields[f"{m}_raw"] = F.coalesce(text_decimals(F.col(f"{m}_raw"), 3), F.lit("NaN"))
+        fields[f"{m}_text"] = F.coalesce(F.col(f"{m}_text"), F.lit("NaN"))
+    text = report.select(*[value.alias(name) for name, value in fields.items()])
+    widest = text.agg(*[F.max(F.length(name)).alias(name) for name in fields]).first()
+    parts = [F.rpad("state", max(6, (widest["state"] or 0) + 1), " ")]
+    parts += [F.lpad(name, max(12, (widest[name] or 0) + 1), " ") for name in fields if name != "state"]
+    return text.select(F.concat(*parts).alias("value"))
 
 
 def scatter_points(tables) -> DataFrame:
@@ -343,6 +356,10 @@ def radar_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return radar_profile(_tables(spark, tables_dir))
 
 
+def zero_filled_state_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zero_filled_means(_tables(spark, tables_dir))
+
+
 def raw_and_scaled_report_job(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Stores the report and writes it as fixed-width text lines."""

@@ -52,12 +52,10 @@ class TableStore:
             return None
         return log.agg(F.max("version")).first()[0]
 
-    def committed_labels(self, name: str) -> set:
-        """Labels of all commits, so a replayed batch can see it already committed."""
+    def has_commit(self, name: str, label: str) -> bool:
+        """Whether a table has a commit under ``label``, so a replayed batch can see that it is done."""
         log = self._log(name)
-        if log is None:
-            return set()
-        return {r[0] for r in log.select("label").distinct().collect()}
+        return log is not None and not log.where(F.col("label") == label).isEmpty()
 
     def read(self, name: str) -> DataFrame | None:
         """The latest committed version, or None when the table has none."""

@@ -41,7 +41,7 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in self.store.committed_labels(self.table):
+        if self.store.has_commit(self.table, label):
             return
         merged = upsert_rows(self.store.read(self.table), batch, self.keys, self.keep)
         self.store.commit(self.table, merged, label)

@@ -14,8 +14,9 @@ source. Every micro-batch is handled in three steps:
    versioned table (all or nothing per table), under the micro-batch's label.
 
 The stream's checkpoint records consumed files, so a restart resumes with the
-next micro-batch; a micro-batch whose last table is already committed under
-its label is skipped. Ids are renumbered by each derivation, consistently
+next micro-batch. Once all five tables are committed, the micro-batch is noted
+in the table ``finished``; only a micro-batch noted there is skipped when it is
+replayed, so a stop between two commits loses no table. Ids are renumbered by each derivation, consistently
 across the five tables.
 """
 
@@ -30,6 +31,7 @@ from terrasana.sources.store import TableStore
 from terrasana.streaming.sources import raw_stream
 
 STREAMED = ["place_records", "climate_normals", "daily_series", "elevation_responses"]
+FINISHED = "finished"
 
 
 def envelope(streams: dict) -> DataFrame:
@@ -59,7 +61,7 @@ class WarehouseBatchSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in self.store.committed_labels(TABLES[-1]):
+        if self.store.has_commit(FINISHED, label):
             return
         batch = batch.persist()
         for name in STREAMED:
@@ -69,6 +71,7 @@ class WarehouseBatchSink:
         frames = {name: self.staged(name) for name in STREAMED}
         frames["name_overrides"] = self.overrides
         commit_warehouse(RawTables.from_frames(self.spark, frames), self.store, label, from_empty=True)
+        self.store.commit(FINISHED, self.spark.createDataFrame([(batch_id,)], "batch_id long"), label)
 
 
 def run_incremental_load(spark: SparkSession, tables_dir: str, state_dir: str,
