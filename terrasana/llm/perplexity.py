@@ -98,7 +98,7 @@ def train(spark: SparkSession, trusted: DataFrame) -> np.ndarray:
             model = (every.join(seen, "gram", "left").join(contexts, "context", "left").join(shorter, "ending").select(
                 "gram", (F.coalesce((F.col("n") - taken) / F.col("total"), F.lit(0.0))
                          + F.coalesce("rest", F.lit(1.0)) * F.col("p_ending")).alias("p")))
-        table = model.toPandas()  # one row for each possible n-gram
+        table = model.select("gram", F.col("p").cast("float")).toArrow()  # one row for each possible n-gram
     finally:
         for seen in counts:
             seen.unpersist()
