@@ -53,8 +53,8 @@ def mixed(a: np.ndarray, b: np.ndarray | int = 0) -> np.ndarray:
 
 
 def ahead(names: np.ndarray, by: int) -> np.ndarray:
-    """For each place, the name of the place that many bytes later."""
-    return np.concatenate([names[by:], np.zeros(by, names.dtype)])
+    """For each place, the name of the place that many bytes later, or 0 beyond the end."""
+    return np.concatenate([names[by:], np.zeros(min(by, len(names)), names.dtype)])
 
 
 class Suffixes:
