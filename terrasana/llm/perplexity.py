@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +43,25 @@ def symbol_table() -> np.ndarray:
     return table
 
 
-def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the n-gram that ends at each character of all texts in a row, and each text's characters."""
+def symbols(text: str | None) -> np.ndarray:
+    """The symbol of each character of a text."""
+    return symbol_table()[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")]
+
+
+def packed_symbols(docs: DataFrame) -> DataFrame:
+    """doc_id and the compressed symbols of each whole text, which take fewer bytes to shuffle than the text."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor(level=3)
+        return pd.Series([packer.compress(symbols(t).tobytes()) for t in texts], dtype=object)
+
+    return docs.select("doc_id", pack("text").alias("symbols"))
+
+
+def grams(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the n-gram that ends at each symbol of all texts in a row, and each text's number of symbols."""
     start = np.full(ORDER - 1, SPACE, np.uint8)
-    rows = [symbol_table()[np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), "<u4")] for t in texts]
     sizes = np.array([len(r) for r in rows], dtype=np.int64)
     row = np.concatenate([x for r in rows for x in (start, r)] or [start]).astype(np.int32)
     number = np.zeros(max(0, len(row) - ORDER + 1), np.int32)
@@ -55,19 +71,20 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return number[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)], sizes
 
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in the texts of ``docs``."""
+def gram_counts(packed: DataFrame) -> DataFrame:
+    """How often each n-gram occurs in all texts of ``packed``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS ** ORDER, np.int64)
+        counts, unpacker = np.zeros(SYMBOLS ** ORDER, np.int64), zstandard.ZstdDecompressor()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                found, times = np.unique(grams(batch.column(0).slice(at, 500).to_pylist())[0], return_counts=True)
+                rows = [np.frombuffer(unpacker.decompress(x), np.uint8) for x in batch.column(0).slice(at, 500).to_pylist()]
+                found, times = np.unique(grams(rows)[0], return_counts=True)
                 counts[found] += times
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return packed.select("symbols").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -79,7 +96,7 @@ def discounts(counts: DataFrame) -> list[float]:
 
 
 def train(spark: SparkSession, trusted: DataFrame) -> np.ndarray:
-    """The log-probability of each n-gram's last character after the others, from all texts of ``trusted``."""
+    """The log-probability of each n-gram's last character after the others, from all packed texts of ``trusted``."""
     counts = [gram_counts(trusted).persist()]
     try:
         for order in range(ORDER - 1, 0, -1):  # shorter n-grams count by the characters seen before them
@@ -115,7 +132,7 @@ def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         out = []
         for at in range(0, len(texts), 500):
-            found, sizes = grams(texts.iloc[at:at + 500].tolist())
+            found, sizes = grams([symbols(t) for t in texts.iloc[at:at + 500]])
             full, sums = sizes > 0, np.zeros(len(sizes))
             if full.any():
                 sums[full] = np.add.reduceat(held.value[found], (np.cumsum(sizes) - sizes)[full], dtype=np.float64)
@@ -136,7 +153,8 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, marg
     """
     docs = docs.select("doc_id", "text", "lang")
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.sparkSession, docs.join(trusted_ids, "doc_id", "left_semi"))
+    # Trusted ids grow with the corpus, so they are shuffled at any size.
+    model = train(docs.sparkSession, packed_symbols(docs).join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
     scored = perplexities(docs, model).drop("text")
     usual = scored.join(trusted_ids, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")

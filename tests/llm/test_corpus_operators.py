@@ -184,7 +184,7 @@ def test_units_do_not_depend_on_chunks():
 
 
 def test_perplexity_model_sums_to_one(spark, docs):
-    model = np.exp(perplexity.train(spark, docs.select("text")).astype(float))
+    model = np.exp(perplexity.train(spark, perplexity.packed_symbols(docs)).astype(float))
     sums = model.reshape(-1, perplexity.SYMBOLS).sum(axis=1)
     assert abs(sums - 1).max() < 1e-4
 
