@@ -183,10 +183,40 @@ def test_units_do_not_depend_on_chunks():
         assert byte_pairs.units(pattern, text, 10, 5) == pattern.findall(text)
 
 
-def test_perplexity_model_sums_to_one(spark, docs):
-    model = np.exp(perplexity.train(spark, perplexity.packed_symbols(docs)).astype(float))
-    sums = model.reshape(-1, perplexity.SYMBOLS).sum(axis=1)
-    assert abs(sums - 1).max() < 1e-4
+@pytest.mark.parametrize("chunk_characters", [10 ** 9, 3000])
+def test_perplexity_against_plain_python(spark, docs, texts, chunk_characters):
+    order, symbol = perplexity.ORDER, perplexity.symbol_table()
+    rows = {i: [int(symbol[32])] * (order - 1) + [int(symbol[ord(c)]) for c in t or ""] for i, t in texts.items()}
+    runs = {i: [tuple(r[k:k + order]) for k in range(len(r) - order + 1)] for i, r in rows.items()}
+    levels = {order: Counter(g for i, found in runs.items() if i % 2 for g in found)}
+    for k in range(order - 1, 0, -1):
+        levels[k] = Counter(g[1:] for g in levels[k + 1])
+    following, taken = Counter(), Counter()
+    cuts = {}
+    for k, seen in levels.items():
+        times = Counter(seen.values())
+        y = times[1] / (times[1] + 2 * times[2])
+        cuts[k] = [min(i, max(0.1, i - (i + 1) * y * times[i + 1] / times[i])) if times[i] else 0.5 * i for i in (1, 2, 3)]
+        for g, n in seen.items():
+            following[g[:-1]] += n
+            taken[g[:-1]] += cuts[k][min(n, 3) - 1]
+
+    def probability(g):
+        if not g:
+            return 1 / 4096
+        shorter, n = probability(g[1:]), levels[len(g)][g]
+        if not following[g[:-1]]:
+            return shorter
+        return (n - (cuts[len(g)][min(n, 3) - 1] if n else 0) + taken[g[:-1]] * shorter) / following[g[:-1]]
+
+    model = perplexity.train(perplexity.packed_symbols(docs.where("doc_id % 2 = 1")))
+    got = {r.doc_id: r.perplexity for r in perplexity.perplexities(docs, model, chunk_characters).collect()}
+    assert set(got) == set(texts)
+    for i, found in runs.items():
+        want = np.exp(-np.mean(np.log([probability(g) for g in found]))) if found else None
+        assert got[i] == (want and pytest.approx(want, rel=1e-4))
+    context = max(following, key=len)
+    assert sum(probability((*context, c)) for c in range(1, 4097)) == pytest.approx(1, abs=1e-3)
 
 
 def test_perplexity_tells_noise_from_trusted_text(spark, small_dir):
