@@ -1,29 +1,20 @@
-"""Semi joins against a key list that is broadcast only after its size is checked."""
+"""Semi joins against a key list whose true size Spark knows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest key list sent whole to every task. The selected places are a few
-# rows per state, far below this; a larger list is joined by a shuffle.
-MAX_BROADCAST_ROWS = 500_000
+from terrasana.session import work_dir
 
 
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def keep_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
-              max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def keep_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` appear in ``keys_df``.
 
-    A checked-small key list is broadcast, so ``df`` is filtered inside its
-    scan tasks before any shuffle; a key list over ``max_rows`` rows is left to
-    a shuffled semi join instead of being copied to every task.
+    The key list is written once and read back. Spark then plans with the size of its files instead of an
+    estimate from the list's inputs: it filters ``df`` in its scan tasks if the list is small and shuffles
+    both if it isn't.
     """
-    side = keys_df.select(*keys)
-    if within_rows(side, max_rows):
-        side = F.broadcast(side)
-    return df.join(side, list(keys), "left_semi")
+    path = work_dir(df.sparkSession, "keys")
+    wanted = keys_df.select(*keys).distinct()
+    wanted.write.parquet(path)
+    return df.join(df.sparkSession.read.schema(wanted.schema).parquet(path), list(keys), "left_semi")

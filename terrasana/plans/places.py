@@ -158,29 +158,23 @@ def threshold_membership(records: DataFrame) -> DataFrame:
     """
     typed = records.select(*PLACE_KEY, "record_seq", "extract_threshold",
                            parse_whole("totalpopulation").alias("population"))
-    latest = typed.groupBy(*PLACE_KEY).agg(
+    # One row per place; the few thresholds are one value, so places are counted without a join.
+    places = typed.groupBy(*PLACE_KEY).agg(
         F.max_by("population", F.when(F.col("population").isNotNull(), F.col("record_seq")))
-         .alias("latest_population"))
-    thresholds = typed.groupBy("extract_threshold").agg(
-        F.count(F.lit(1)).alias("records"))
-    returned = typed.select("extract_threshold", *PLACE_KEY).distinct()
-    # Every (threshold, place) pair that either was returned or should have been.
-    expected = (latest.where(F.col("latest_population").isNotNull())
-                .join(thresholds.select("extract_threshold"),
-                      F.col("latest_population") > F.col("extract_threshold"), "inner")
-                .select("extract_threshold", *PLACE_KEY)
-                .withColumn("_expected", F.lit(True)))
-    flagged = (returned.withColumn("_returned", F.lit(True))
-               .join(expected, ["extract_threshold", *PLACE_KEY], "full"))
-    per = flagged.groupBy("extract_threshold").agg(
-        F.count_if(F.col("_returned")).alias("places"),
-        F.count_if(F.col("_expected") & F.col("_returned").isNull()).alias("missed"),
-        F.count_if(F.col("_returned") & F.col("_expected").isNull()).alias("stale"))
-    return thresholds.join(per, "extract_threshold", "left").select(
+         .alias("population"),
+        F.collect_set("extract_threshold").alias("returned"))
+    thresholds = typed.select(F.collect_set("extract_threshold")).scalar()
+    flags = places.select("population", "returned", F.explode(thresholds).alias("extract_threshold")).select(
+        "extract_threshold", F.expr("array_contains(returned, extract_threshold)").alias("returned"),
+        F.coalesce(F.col("population") > F.col("extract_threshold"), F.lit(False)).alias("expected"))
+    per = flags.groupBy("extract_threshold").agg(
+        F.count_if("returned").alias("places"),
+        F.count_if(F.col("expected") & ~F.col("returned")).alias("missed"),
+        F.count_if(F.col("returned") & ~F.col("expected")).alias("stale"))
+    counted = typed.groupBy("extract_threshold").agg(F.count(F.lit(1)).alias("records"))
+    return counted.join(per, "extract_threshold", "left").select(
         "extract_threshold", "records",
-        F.coalesce("places", F.lit(0)).cast("bigint").alias("places"),
-        F.coalesce("missed", F.lit(0)).cast("bigint").alias("missed"),
-        F.coalesce("stale", F.lit(0)).cast("bigint").alias("stale"))
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("places", "missed", "stale")])
 
 
 def approx_distinct_places(records: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helpers import close
-from terrasana.operators.bounded import keep_keys, within_rows
+from terrasana.operators.bounded import keep_keys
 from terrasana.operators.dedup import greedy_two_key_dedup
 from terrasana.operators.fit import ols, pearson
 from terrasana.operators.scaling import min_max_scale
@@ -78,14 +78,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("max_rows", [10, 1])
-def test_keep_keys_same_rows_broadcast_or_shuffled(spark, max_rows):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_keep_keys_same_rows_broadcast_or_shuffled(spark, threshold):
     rows = spark.createDataFrame(
         [("CA", "A", 1), ("CA", "A", 2), ("CA", "B", 3), ("NY", "A", 4), (None, "A", 5), ("NY", None, 6)],
         "s string, p string, v int")
     keys = spark.createDataFrame([("CA", "A"), ("NY", "A"), ("NY", "A"), (None, None)], "s string, p string")
-    got = sorted(r.v for r in keep_keys(rows, keys, ["s", "p"], max_rows=max_rows).collect())
-    assert got == [1, 2, 4]
-    assert within_rows(keys, 4) and not within_rows(keys, 3)
-    hinted = "BroadcastExchange" in _plan(keep_keys(rows, keys, ["s", "p"], max_rows=max_rows))
-    assert hinted == (max_rows >= 4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        kept = keep_keys(rows, keys, ["s", "p"])
+        assert sorted(r.v for r in kept.collect()) == [1, 2, 4]
+        assert ("BroadcastExchange" in _plan(kept)) == (threshold != "-1")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
