@@ -35,8 +35,3 @@ def mean_of(values) -> Column:
 def head(values, length) -> Column:
     """The first ``length`` elements (fewer when the array is shorter)."""
     return F.slice(_c(values), 1, _c(length))
-
-
-def pairwise(a, b, fn) -> Column:
-    """Apply ``fn`` to elements at equal positions of two arrays of equal length."""
-    return F.zip_with(_c(a), _c(b), fn)

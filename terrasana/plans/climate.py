@@ -73,11 +73,6 @@ def winter_reject_reason(responses: DataFrame) -> Column:
                    "bad_record"))
 
 
-def latest_usable_climate(responses: DataFrame, values) -> DataFrame:
-    """Per place, the listed columns of its last usable response."""
-    return latest_per_key(usable_climate(responses), PLACE_KEY, RESPONSE_ORDER, values)
-
-
 def winter_means(responses: DataFrame, overrides: DataFrame,
                  places: DataFrame | None = None) -> DataFrame:
     """Winter means of the monthly medians per place, unrounded.
@@ -139,15 +134,13 @@ def state_months(responses: DataFrame) -> DataFrame:
     the response pick already partitions rows by place, so the first level
     needs no further shuffle.
     """
-    latest = latest_usable_climate(responses, ["result"])
+    medians = {m: F.col("result")[m]["median"].alias(m) for m in ("temp", "pressure", "humidity", "clouds")}
+    used = F.arrays_zip(F.col("result")["month"].alias("month"), *medians.values())
+    latest = latest_per_key(usable_climate(responses).select(*PLACE_KEY, *RESPONSE_ORDER, used.alias("months")),
+                            PLACE_KEY, RESPONSE_ORDER, ["months"])
     r = F.col("r")
-    recs = latest.select(*PLACE_KEY, F.explode("result").alias("r")).where(r["month"].isNotNull())
-    measures = {
-        "temp_f": kelvin_to_fahrenheit(r["temp"]["median"]),
-        "pressure": r["pressure"]["median"],
-        "humidity": r["humidity"]["median"],
-        "clouds": r["clouds"]["median"],
-    }
+    recs = latest.select(*PLACE_KEY, F.explode("months").alias("r")).where(r["month"].isNotNull())
+    measures = {"temp_f": kelvin_to_fahrenheit(r["temp"]), **{m: r[m] for m in ("pressure", "humidity", "clouds")}}
     per_place = recs.groupBy(*PLACE_KEY, r["month"].alias("month")).agg(
         *[F.sum(v).alias(f"s_{k}") for k, v in measures.items()],
         *[F.count(v).alias(f"n_{k}") for k, v in measures.items()])

@@ -8,6 +8,8 @@ each response row with array functions, so the day values are never exploded
 or shuffled for them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,24 +126,25 @@ def series_means(responses: DataFrame, overrides: DataFrame,
     return apply_name_overrides(kept, overrides).select(*PLACE_KEY, "city_name", *extra, *SUN_MEASURES)
 
 
-def day_rows(responses: DataFrame) -> DataFrame:
-    """One row per day of every usable response (retries included)."""
+def day_rows(responses: DataFrame, variables: Sequence[str] = DAILY_NUMERIC) -> DataFrame:
+    """One row per day of every usable response (retries included), with the numeric ``variables``."""
     exploded = usable_daily(responses).select(
         "fetch_id", *PLACE_KEY, "daily", F.posexplode(_d("time")).alias("i", "t"))
     sunrise = parse_local_datetime(F.get(_d("sunrise"), F.col("i")))
     sunset = parse_local_datetime(F.get(_d("sunset"), F.col("i")))
     return (exploded.select(
         "fetch_id", *PLACE_KEY, parse_date(F.col("t")).alias("day"),
-        *[F.get(_d(v), F.col("i")).alias(v) for v in DAILY_NUMERIC],
+        *[F.get(_d(v), F.col("i")).alias(v) for v in variables],
         sunrise.alias("sunrise"), sunset.alias("sunset"))
         .withColumn("daylight_minutes", daylight_minutes(F.col("sunrise"), F.col("sunset"))))
 
 
 def state_days(responses: DataFrame) -> DataFrame:
     """Per state and day: places with a row, mean daylight and mean temperature."""
-    latest = latest_per_key(usable_daily(responses).select(*PLACE_KEY, *RESPONSE_ORDER, "daily"),
+    used = F.struct(*[_d(f).alias(f) for f in ("time", "sunrise", "sunset", "temperature_2m_mean")])
+    latest = latest_per_key(usable_daily(responses).select(*PLACE_KEY, *RESPONSE_ORDER, used.alias("daily")),
                             PLACE_KEY, RESPONSE_ORDER, ["fetch_id", "daily"])
-    rows = day_rows(latest.withColumn("http_status", F.lit(200)))
+    rows = day_rows(latest.withColumn("http_status", F.lit(200)), ["temperature_2m_mean"])
     per_place = rows.groupBy(*PLACE_KEY, "day").agg(
         F.sum("daylight_minutes").alias("s_light"), F.count("daylight_minutes").alias("n_light"),
         F.sum("temperature_2m_mean").alias("s_temp"), F.count("temperature_2m_mean").alias("n_temp"))
@@ -191,9 +194,10 @@ def reference_daylight(responses: DataFrame, places: DataFrame) -> DataFrame:
 
 def temperature_quantiles(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per state, n and approximate 10th, 50th and 90th percentiles of daily mean temperature."""
-    latest = latest_per_key(usable_daily(responses).select(*PLACE_KEY, *RESPONSE_ORDER, "daily"),
-                            PLACE_KEY, RESPONSE_ORDER, ["daily"])
-    vals = (latest.select("stateabbr", F.explode(head(_d("temperature_2m_mean"), days())).alias("v"))
+    temperatures = head(_d("temperature_2m_mean"), days()).alias("temperatures")
+    latest = latest_per_key(usable_daily(responses).select(*PLACE_KEY, *RESPONSE_ORDER, temperatures),
+                            PLACE_KEY, RESPONSE_ORDER, ["temperatures"])
+    vals = (latest.select("stateabbr", F.explode("temperatures").alias("v"))
             .where(F.col("v").isNotNull()))
     q = F.percentile_approx("v", [0.1, 0.5, 0.9], accuracy)
     return (vals.groupBy("stateabbr").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -7,6 +7,7 @@ from helpers import close
 from terrasana.operators.bounded import keep_keys
 from terrasana.operators.dedup import greedy_two_key_dedup
 from terrasana.operators.fit import ols, pearson
+from terrasana.operators.latest import earliest_per_key
 from terrasana.operators.scaling import min_max_scale
 
 
@@ -92,3 +93,8 @@ def test_keep_keys_same_rows_broadcast_or_shuffled(spark, threshold):
         assert ("BroadcastExchange" in _plan(kept)) == (threshold != "-1")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_earliest_per_key(spark):
+    rows = spark.createDataFrame([("a", 3, "x"), ("a", 1, None), ("b", 2, "y"), ("a", 2, "z")], "k string, o int, v string")
+    assert {r.k: (r.o, r.v) for r in earliest_per_key(rows, ["k"], ["o"]).collect()} == {"a": (1, None), "b": (2, "y")}
