@@ -52,6 +52,11 @@ class TableStore:
             return None
         return log.agg(F.max("version")).first()[0]
 
+    def latest_label(self, name: str) -> str | None:
+        """The label of the highest committed version."""
+        log = self._log(name)
+        return None if log is None else log.agg(F.max_by("label", "version")).first()[0]
+
     def has_commit(self, name: str, label: str) -> bool:
         """Whether a table has a commit under ``label``, so a replayed batch can see that it is done."""
         log = self._log(name)

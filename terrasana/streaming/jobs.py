@@ -10,33 +10,25 @@ so late and retried rows are handled by the same rule as in the batch jobs.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from terrasana.plans.daily import RESPONSE_ORDER, with_series_means
 from terrasana.plans.places import PLACE_KEY, type_place_records
 from terrasana.schemas import HEALTH_MEASURES, SUN_MEASURES
 from terrasana.session import work_dir
 from terrasana.sources.store import TableStore
-from terrasana.streaming.sinks import UpsertSink
+from terrasana.streaming.sinks import UpdateSink
 from terrasana.streaming.sources import raw_stream
 
 PLACE_VALUES = ["record_seq", "placefips", "population", "lat", "lon", *HEALTH_MEASURES]
 
 
-def _start(updates: DataFrame, state_dir: str, table: str, keys, keep: str | None = None,
-           available_now: bool = True) -> StreamingQuery:
-    """Start ``updates`` (an update-mode stream) into the upserted table ``table``."""
-    store = TableStore(updates.sparkSession, state_dir)
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint/{table}")
-              .foreachBatch(UpsertSink(store, table, keys, keep)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def _finish(query: StreamingQuery, spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    query.awaitTermination()
-    return TableStore(spark, state_dir).read(table)
+def _run(updates: DataFrame, state_dir: str, table: str, keys, keep: str | None = None) -> DataFrame:
+    """Take all available rows of ``updates`` (an update-mode stream that begins with ``keys``) into ``table``."""
+    sink = UpdateSink(TableStore(updates.sparkSession, state_dir), table, keys, updates.schema, keep)
+    (updates.writeStream.outputMode("update")
+     .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint/{table}")
+     .foreachBatch(sink).trigger(availableNow=True).start().awaitTermination())
+    return sink.merge()
 
 
 def latest_places_updates(records: DataFrame) -> DataFrame:
@@ -106,16 +98,14 @@ def arrivals_updates(climate: DataFrame, daily: DataFrame, elevation: DataFrame)
 
 def run_latest_places(spark: SparkSession, tables_dir: str, state_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    q = _start(latest_places_updates(raw_stream(spark, tables_dir, "place_records", max_files_per_trigger)),
-               state_dir, "latest_places", PLACE_KEY)
-    return _finish(q, spark, state_dir, "latest_places")
+    return _run(latest_places_updates(raw_stream(spark, tables_dir, "place_records", max_files_per_trigger)),
+                state_dir, "latest_places", PLACE_KEY)
 
 
 def run_sun_means(spark: SparkSession, tables_dir: str, state_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    q = _start(sun_means_updates(raw_stream(spark, tables_dir, "daily_series", max_files_per_trigger)),
-               state_dir, "sun_means", PLACE_KEY, keep="_keep")
-    return _finish(q, spark, state_dir, "sun_means")
+    return _run(sun_means_updates(raw_stream(spark, tables_dir, "daily_series", max_files_per_trigger)),
+                state_dir, "sun_means", PLACE_KEY, keep="_keep")
 
 
 def run_elevation_dedup(spark: SparkSession, tables_dir: str, state_dir: str,
@@ -126,17 +116,15 @@ def run_elevation_dedup(spark: SparkSession, tables_dir: str, state_dir: str,
                 .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint/elevation_distinct")
                 .trigger(availableNow=True).format("parquet")
                 .start(f"{state_dir.rstrip('/')}/elevation_distinct"))
-    q = _start(elevation_updates(stream), state_dir, "latest_elevation", PLACE_KEY, keep="_keep")
+    return _run(elevation_updates(stream), state_dir, "latest_elevation", PLACE_KEY, keep="_keep")
     distinct.awaitTermination()
-    return _finish(q, spark, state_dir, "latest_elevation")
 
 
 def run_arrivals_hourly(spark: SparkSession, tables_dir: str, state_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     streams = [raw_stream(spark, tables_dir, n, max_files_per_trigger)
                for n in ("climate_normals", "daily_series", "elevation_responses")]
-    q = _start(arrivals_updates(*streams), state_dir, "arrivals_hourly", ["service", "hour_start"])
-    return _finish(q, spark, state_dir, "arrivals_hourly")
+    return _run(arrivals_updates(*streams), state_dir, "arrivals_hourly", ["service", "hour_start"])
 
 
 # Jobs of (spark, tables_dir): one complete run into a new state folder.

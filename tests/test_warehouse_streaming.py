@@ -11,6 +11,7 @@ from terrasana.plans import daily, places, warehouse
 from terrasana.sources.raw import RawTables
 from terrasana.sources.store import TableStore
 from terrasana.streaming import jobs
+from terrasana.streaming.sinks import UpdateSink
 
 
 def _rows(df):
@@ -146,3 +147,19 @@ def test_report_suite_writes_no_manifest_when_a_report_fails(spark, small_dir, o
     with pytest.raises(ValueError):
         reports.report_suite_job(spark, small_dir, suite_dir)
     assert not os.path.exists(os.path.join(suite_dir, "_manifest"))
+
+
+def test_replayed_updates_change_nothing(spark, out_dir):
+    schema = "k string, v int, keep boolean"
+    frame = lambda *rows: spark.createDataFrame(list(rows), schema)
+    sink = UpdateSink(TableStore(spark, out_dir), "t", ["k"], frame().schema, "keep")
+    rows = lambda: sorted(map(tuple, sink.merge().collect()))
+    assert rows() == []
+    first, second = frame(("a", 1, True), ("b", 1, True)), frame(("a", 2, True), ("b", None, False), ("c", 5, True))
+    sink(first, 0)
+    assert rows() == [("a", 1), ("b", 1)]
+    sink(second, 1)
+    sink(second, 1)
+    assert rows() == rows() == [("a", 2), ("c", 5)]
+    sink(frame(("b", 7, True)), 2)
+    assert rows() == [("a", 2), ("b", 7), ("c", 5)]
