@@ -116,8 +116,10 @@ def run_elevation_dedup(spark: SparkSession, tables_dir: str, state_dir: str,
                 .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint/elevation_distinct")
                 .trigger(availableNow=True).format("parquet")
                 .start(f"{state_dir.rstrip('/')}/elevation_distinct"))
-    return _run(elevation_updates(stream), state_dir, "latest_elevation", PLACE_KEY, keep="_keep")
-    distinct.awaitTermination()
+    try:
+        return _run(elevation_updates(stream), state_dir, "latest_elevation", PLACE_KEY, keep="_keep")
+    finally:
+        distinct.awaitTermination()
 
 
 def run_arrivals_hourly(spark: SparkSession, tables_dir: str, state_dir: str,

@@ -100,6 +100,14 @@ def test_elevation_stream_drops_repeats_across_restart(spark, small_dir, out_dir
         assert r.deliver_count == counts[key]
 
 
+def test_elevation_job_returns_with_every_distinct_response(spark, small_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "_run", lambda *args, **kwargs: None)  # the elevations per place are ready at once
+    jobs.run_elevation_dedup(spark, small_dir, out_dir)
+    distinct = spark.read.parquet(os.path.join(out_dir, "elevation_distinct"))
+    raw = pd.read_parquet(os.path.join(small_dir, "elevation_responses.parquet"))
+    assert sorted(r.fetch_id for r in distinct.collect()) == sorted(raw.fetch_id.unique())
+
+
 def test_incremental_load_after_restart_equals_full_build(spark, small_dir, out_dir):
     from terrasana.streaming.warehouse_load import run_incremental_load
     landing = os.path.join(out_dir, "landing")
