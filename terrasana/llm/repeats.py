@@ -1,17 +1,19 @@
-"""Removal of passages that an earlier document has, found by sorting suffixes to a fixed depth.
+"""Removal of passages that an earlier document has, found by naming suffixes to a fixed depth.
 
 Two places of the corpus hold the same passage if their suffixes agree in the first
-``WIDTH`` bytes. Suffixes are sorted by bucket-pointer refinement. A suffix's first
-bucket is named by its first 8 bytes. To refine buckets to twice the depth or less,
-a suffix is placed by its own bucket and by the bucket of the suffix that starts a
-few bytes later; the new buckets are refined the same way again:
+``WIDTH`` bytes. Suffixes that agree to some depth form a bucket, which has a 64-bit hash
+as its name. A suffix's first bucket is named by its first 8 bytes. The name of a deeper
+bucket, of twice the depth or less, is a hash of two names: that of the suffix's own
+bucket and that of the suffix which starts some bytes later:
 
     bucket_16[p] = (bucket_8[p], bucket_8[p + 8])      bucket_24[p] = (bucket_16[p], bucket_8[p + 16])
     bucket_32[p] = (bucket_16[p], bucket_16[p + 16])   bucket_50[p] = (bucket_32[p], bucket_32[p + 18])
 
-A bucket's name is a 64-bit hash, so tasks that never meet give one bucket the same name.
+Suffixes are not sorted for this: ranks from a sort would hold in one task only, whereas
+tasks that never meet give one bucket the same name. Only finished names are sorted, to
+find equal ones. Different passages could share a name, which is very unlikely.
 
-Refining every suffix of the corpus together would move many times its size. So each
+Comparing every suffix of the corpus would move many times its size. So each
 stretch of passages is first compared by one anchor: of all passages' 24-byte strings
 the one with the least hash. Equal passages have equal anchors. The documents are dealt
 into chunks by ascending doc_id, and then:
