@@ -22,9 +22,10 @@ RULES = {
 def text_counts(docs: DataFrame) -> DataFrame:
     """Add the words of each text and counts of its words, lines, symbols and repetitions.
 
-    ``n_repeat_words`` counts the words that lie in a run of three words that the text has twice or more. Runs
-    are compared by hash: each is a number whose high digits are the hash and whose low digits are the place,
-    so that one sort of plain numbers brings equal runs together. A null text has no words.
+    ``n_repeat_words`` counts the words that lie in a run of three words that the text has twice or more. Each run
+    is a number whose high digits are its hash and whose low digits are the place, so that one sort of plain
+    numbers brings equal runs together. Runs that share the high digits are then compared by their words, as
+    different runs can share them too. A null text has no words.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -43,12 +44,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_runs", F.expr("""
         CASE WHEN n_words >= 3 THEN sort_array(transform(sequence(0, size(words) - 3),
             i -> xxhash64(words[i], words[i + 1], words[i + 2]) & ~_low | i)) ELSE array() END"""))
-    docs = docs.withColumn("_repeated", F.expr("""
+    docs = docs.withColumn("_alike", F.expr("""
         sort_array(transform(filter(_runs, (run, i) -> (run ^ get(_runs, i + 1)) <= _low AND (run ^ get(_runs, i + 1)) >= 0
-            OR (run ^ get(_runs, i - 1)) <= _low AND (run ^ get(_runs, i - 1)) >= 0), run -> run & _low))"""))
+            OR (run ^ get(_runs, i - 1)) <= _low AND (run ^ get(_runs, i - 1)) >= 0),
+            run -> struct(slice(words, int(run & _low) + 1, 3) AS words, run & _low AS place)))"""))
+    docs = docs.withColumn("_repeated", F.expr("""
+        sort_array(transform(filter(_alike, (run, i) -> run.words = get(_alike, i + 1).words
+            OR run.words = get(_alike, i - 1).words), run -> run.place))"""))
     return docs.withColumn("n_repeat_words", F.expr("""
         aggregate(transform(_repeated, (place, i) -> least(3L, coalesce(get(_repeated, i + 1) - place, 3L))),
-            0L, (sum, n) -> sum + n)""")).drop("_low", "_runs", "_repeated")
+            0L, (sum, n) -> sum + n)""")).drop("_low", "_runs", "_alike", "_repeated")
 
 
 def cascade_order(docs: DataFrame, rules: Mapping[str, str], sample_rows: int = 1000) -> list[str]:

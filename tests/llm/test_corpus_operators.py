@@ -87,6 +87,14 @@ def test_quality_counts_against_plain_python(docs, texts):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_runs_with_nearly_equal_hashes_are_not_repeats(spark):
+    # The 64-bit hashes of "k58217847 b c" and "k40754570 b c" differ in their last 14 bits only.
+    between = " ".join(f"w{i}" for i in range(9000))
+    rows = [(1, f"k58217847 b c {between} k40754570 b c"), (2, f"k58217847 b c {between} k40754570 b c k58217847 b c")]
+    got = quality.text_counts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_repeat_words for r in got.select("doc_id", "n_repeat_words").collect()} == {1: 0, 2: 6}
+
+
 def test_rule_order_does_not_change_verdicts(docs):
     counted = quality.text_counts(docs.select("doc_id", "text"))
     orders = [list(quality.RULES), list(quality.RULES)[::-1]]
