@@ -4,17 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from terrasana.session import work_dir
-
 
 def keep_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` appear in ``keys_df``.
+    """Rows of ``df`` whose ``keys`` appear in ``keys_df``, a table that was written and read back.
 
-    The key list is written once and read back. Spark then plans with the size of its files instead of an
-    estimate from the list's inputs: it filters ``df`` in its scan tasks if the list is small and shuffles
-    both if it isn't.
+    Spark then plans with the size of its files instead of an estimate from its inputs: it filters ``df`` in its
+    scan tasks if the list is small and shuffles both if it isn't.
     """
-    path = work_dir(df.sparkSession, "keys")
-    wanted = keys_df.select(*keys).distinct()
-    wanted.write.parquet(path)
-    return df.join(df.sparkSession.read.schema(wanted.schema).parquet(path), list(keys), "left_semi")
+    return df.join(keys_df.select(*keys), list(keys), "left_semi")

@@ -19,6 +19,7 @@ from terrasana.plans.places import (
     SELECTED_PLACES_CTE,
     apply_name_overrides,
     select_largest_places,
+    stored_largest_places,
 )
 from terrasana.sources.outputs import output_path, write_records, write_table
 from terrasana.sources.raw import RawTables
@@ -77,9 +78,8 @@ def winter_means(responses: DataFrame, overrides: DataFrame,
                  places: DataFrame | None = None) -> DataFrame:
     """Winter means of the monthly medians per place, unrounded.
 
-    With ``places`` only those places (exact stateabbr, placename) are
-    considered; the place list is at most a few rows per state, so it is
-    broadcast and the responses are filtered before any shuffle. A place whose
+    With ``places``, a stored table, only those places (exact stateabbr, placename)
+    are considered. A place whose
     last usable response has no winter record, or a winter record missing a
     median, gets no row.
     """
@@ -221,7 +221,7 @@ def state_monthly_climate_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def winter_mean_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    places = select_largest_places(raw.place_records)
+    places = stored_largest_places(raw.place_records)
     return prefix_winter_means(raw.climate_normals, raw.name_overrides, places)
 
 

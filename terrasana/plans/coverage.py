@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from terrasana.operators.bounded import keep_keys
 from terrasana.plans.climate import WINTER_MEANS_CTE, winter_means
 from terrasana.plans.daily import PLACE_MEANS_CTE, SELECTED_SCOPE, series_means
-from terrasana.plans.places import PLACE_KEY, select_largest_places
+from terrasana.plans.places import PLACE_KEY, stored_largest_places
 from terrasana.plans.warehouse import usable_elevations
 from terrasana.sources.raw import RawTables
 
@@ -36,7 +36,7 @@ def failure_report(responses: DataFrame) -> DataFrame:
 
 def coverage(raw: RawTables) -> DataFrame:
     """Per state: selected places and how many have climate, daily and elevation data."""
-    selected = select_largest_places(raw.place_records).select(*PLACE_KEY)
+    selected = stored_largest_places(raw.place_records).select(*PLACE_KEY)
     climate = winter_means(raw.climate_normals, raw.name_overrides, selected).select(
         *PLACE_KEY, F.lit(True).alias("_c"))
     daily = series_means(raw.daily_series, None, selected).select(*PLACE_KEY, F.lit(True).alias("_d"))

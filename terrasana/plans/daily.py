@@ -28,7 +28,7 @@ from terrasana.plans.places import (
     SELECTED_PLACES_CTE,
     apply_name_overrides,
     latest_place_records,
-    select_largest_places,
+    stored_largest_places,
     type_place_records,
 )
 from terrasana.schemas import DAILY_NUMERIC, SUN_MEASURES
@@ -110,9 +110,8 @@ def series_means(responses: DataFrame, overrides: DataFrame,
                  keep_fetch_id: bool = False) -> DataFrame:
     """Per place, the means of its last usable daily series.
 
-    With ``places`` only those places count; they are a few rows per state and
-    are broadcast, so the responses are filtered before any shuffle. A series
-    without days gives no row.
+    With ``places``, a stored table, only those places count. A series without
+    days gives no row.
     """
     usable = usable_daily(responses)
     if places is not None:
@@ -265,7 +264,7 @@ def daily_observations_job(spark: SparkSession, tables_dir: str,
 def daily_sun_means_job(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    places = select_largest_places(raw.place_records)
+    places = stored_largest_places(raw.place_records)
     return write_records(series_means(raw.daily_series, raw.name_overrides, places),
                          output_path(spark, "daily_sun_means", out_dir))
 
@@ -289,7 +288,7 @@ def state_daily_daylight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daylight_reference_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return reference_daylight(raw.daily_series, select_largest_places(raw.place_records))
+    return reference_daylight(raw.daily_series, stored_largest_places(raw.place_records))
 
 
 def approx_state_temperature_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from terrasana.functions import parse_decimal, parse_whole, point_lat, point_lon
 from terrasana.operators.latest import latest_per_key
 from terrasana.operators.topk import top_k_per_group
 from terrasana.schemas import HEALTH_MEASURES
+from terrasana.session import work_dir
 from terrasana.sources.outputs import (
     explode_keyed_documents,
     keyed_documents,
@@ -62,17 +63,26 @@ def latest_place_records(typed: DataFrame, require_population: bool = False) ->
 
 
 def select_largest_places(records: DataFrame, k: int = LARGEST_PER_STATE) -> DataFrame:
-    """The ``k`` most populous places of each state with their latest record.
+    """The ``k`` most populous places of each state with their latest record."""
+    return rank_places(latest_place_records(type_place_records(records), require_population=True), k)
+
+
+def rank_places(latest: DataFrame, k: int = LARGEST_PER_STATE) -> DataFrame:
+    """The ``k`` most populous of places that have one row each, ranked within their state.
 
     Ties on population go to the greater latitude, then longitude (nulls last),
     then to the place that appeared first in the extract.
     """
-    latest = latest_place_records(type_place_records(records), require_population=True)
     order = [F.col("population").desc(), F.col("lat").desc_nulls_last(),
              F.col("lon").desc_nulls_last(), F.col("first_record_seq").asc()]
     return top_k_per_group(latest, ["stateabbr"], order, k, "rank")
 
 
+def stored_largest_places(records: DataFrame) -> DataFrame:
+    """The largest places written once and read back, for jobs that use them more than once."""
+    return write_table(select_largest_places(records), work_dir(records.sparkSession, "selected-places"))
+
+
 def apply_name_overrides(places: DataFrame, overrides: DataFrame,
                          out_col: str = "city_name") -> DataFrame:
     """Add ``out_col``: the override's new_name for the exact place, else placename.

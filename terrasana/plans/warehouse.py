@@ -6,9 +6,11 @@ Loads follow the original loader's rules, expressed as set operations:
   ids, in order of each code's first record.
 * weather: the city table, one row per selected place with a usable winter
   climate, converted to Fahrenheit and rounded; keyed on (state_id,
-  city_name), ids in state then rank order; present keys are skipped.
+  city_name), ids in state then rank order; present keys are skipped. Its files
+  also hold the exact place of each city, as two places of a state can share a
+  display name.
 * health and sun: upserts keyed on the weather row's id (replace the row with
-  the same id, keep the rest, never delete).
+  the same id, keep the rest, never delete), found through the exact place.
 * elevation: inserted once per city id from the place's latest usable
   elevation response.
 
@@ -18,7 +20,9 @@ through a versioned store, so a table is replaced whole or not at all and a
 rerun changes nothing.
 """
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,9 +36,8 @@ from terrasana.plans.climate import WINTER_MEANS_CTE, winter_means
 from terrasana.plans.daily import PLACE_MEANS_CTE, SELECTED_SCOPE, series_means
 from terrasana.plans.places import (
     PLACE_KEY,
-    apply_name_overrides,
     clean_health_measures,
-    select_largest_places,
+    stored_largest_places,
 )
 from terrasana.schemas import HEALTH_MEASURES, SUN_MEASURES
 from terrasana.session import work_dir
@@ -50,9 +53,10 @@ class WarehouseSources:
 
     def __init__(self, raw: RawTables):
         self.raw = raw
-        self.selected = select_largest_places(raw.place_records).checkpoint(eager=True)
-        self.named = apply_name_overrides(self.selected.select(*PLACE_KEY, "rank"),
-                                          raw.name_overrides)
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        return stored_largest_places(self.raw.place_records)
 
     def state_codes(self) -> DataFrame:
         """Distinct state codes with the record_seq of their first record."""
@@ -62,12 +66,7 @@ class WarehouseSources:
     def weather_rows(self) -> DataFrame:
         """Winter climate rows of selected places in Fahrenheit, rounded, with rank."""
         winter = winter_means(self.raw.climate_normals, self.raw.name_overrides, self.selected)
-        return (winter.join(self.selected.select(*PLACE_KEY, "rank"), PLACE_KEY, "inner")
-                .select(*PLACE_KEY, "city_name", "rank",
-                        round_half_even(kelvin_to_fahrenheit("temp_medium"), 2).alias("temp"),
-                        round_half_even("pressure_medium", 2).alias("pressure"),
-                        round_half_even("humidity_medium", 2).alias("humidity"),
-                        round_half_even("clouds_medium", 2).alias("clouds")))
+        return city_climate(winter.join(self.selected.select(*PLACE_KEY, "rank"), PLACE_KEY, "inner"))
 
     def health_rows(self) -> DataFrame:
         return clean_health_measures(self.selected, self.raw.name_overrides)
@@ -76,8 +75,17 @@ class WarehouseSources:
         return series_means(self.raw.daily_series, self.raw.name_overrides, self.selected)
 
     def elevation_rows(self) -> DataFrame:
-        """Latest usable elevation of each selected place, named like the city."""
-        return latest_elevations(self.raw.elevation_responses, self.named)
+        """Latest usable elevation of each selected place."""
+        return latest_elevations(self.raw.elevation_responses, self.selected)
+
+
+def city_climate(winter: DataFrame) -> DataFrame:
+    """The rows of the weather table, before they get ids, from named and ranked winter means."""
+    return winter.select(*PLACE_KEY, "city_name", "rank",
+                         round_half_even(kelvin_to_fahrenheit("temp_medium"), 2).alias("temp"),
+                         round_half_even("pressure_medium", 2).alias("pressure"),
+                         round_half_even("humidity_medium", 2).alias("humidity"),
+                         round_half_even("clouds_medium", 2).alias("clouds"))
 
 
 def usable_elevations(responses: DataFrame) -> DataFrame:
@@ -86,23 +94,20 @@ def usable_elevations(responses: DataFrame) -> DataFrame:
 
 
 def latest_elevations(responses: DataFrame, places: DataFrame | None = None) -> DataFrame:
-    """Per place, element 0 of its last usable elevation response.
+    """Per place, or per one of the stored ``places``, element 0 of its last usable elevation response.
 
     Repeated deliveries of one fetch_id are identical, so they cannot change
     which response is last.
     """
     usable = usable_elevations(responses)
     if places is not None:
-        usable = keep_keys(usable, places.select(*PLACE_KEY).distinct(), PLACE_KEY)
+        usable = keep_keys(usable, places, PLACE_KEY)
     rows = usable.select(*PLACE_KEY, "fetched_at", "fetch_id",
                          F.get(F.col("response")["elevation"], 0).alias("elevation"))
-    latest = latest_per_key(rows, PLACE_KEY, ["fetched_at", "fetch_id"], ["fetch_id", "elevation"])
-    if places is None:
-        return latest
-    return latest.join(places.select(*PLACE_KEY, "city_name"), PLACE_KEY, "inner")
+    return latest_per_key(rows, PLACE_KEY, ["fetched_at", "fetch_id"], ["fetch_id", "elevation"])
 
 
-def _next_id(target: DataFrame | None, id_col: str, first: int):
+def next_id(target: DataFrame | None, id_col: str, first: int):
     """The first free id: one past the table's highest, or ``first`` when empty."""
     if target is None:
         return F.lit(first).cast("bigint")
@@ -120,7 +125,7 @@ def load_state(codes: DataFrame, target: DataFrame | None = None,
     new = codes if target is None else codes.join(target.select("state_abbr"), "state_abbr", "left_anti")
     if limit is not None:
         new = new.orderBy("ord", "state_abbr").limit(limit)
-    start = _next_id(target, "id", 0)
+    start = next_id(target, "id", 0)
     w = Window.orderBy("ord", "state_abbr")
     added = new.select((start + F.row_number().over(w) - 1).cast("bigint").alias("id"), "state_abbr")
     return added if target is None else target.unionByName(added)
@@ -133,24 +138,26 @@ def weather_candidates(rows: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def load_weather(candidates: DataFrame, target: DataFrame | None = None,
-                 limit: int | None = None) -> DataFrame:
-    """Append cities whose (state_id, city_name) is not loaded, ids after the highest."""
+                 limit: int | None = None, loaded_by: Sequence[str] = ("state_id", "city_name")) -> DataFrame:
+    """Append cities that aren't loaded, ids after the highest.
+
+    A city counts as loaded if the table has its ``loaded_by`` columns. Places of one load that share a display
+    name are all kept.
+    """
     new = candidates
     if target is not None:
-        new = new.join(target.select("state_id", "city_name"), ["state_id", "city_name"], "left_anti")
+        new = new.join(target.select(*loaded_by), list(loaded_by), "left_anti")
     if limit is not None:
         new = new.orderBy("state_id", "rank", "placename").limit(limit)
-    start = _next_id(target, "id", 1)
+    start = next_id(target, "id", 1)
     added = sequential_ids(new, "state_id", [F.col("rank"), F.col("placename")], "id", start)
-    added = added.select(*[f.name for f in schemas.WEATHER.fields])
+    added = added.select(*schemas.CITIES.names)
     return added if target is None else target.unionByName(added)
 
 
-def city_keys(weather: DataFrame, state: DataFrame) -> DataFrame:
-    """(city_id, state_id, stateabbr, city_name) of every loaded city."""
-    st = state.select(F.col("id").alias("state_id"), F.col("state_abbr").alias("stateabbr"))
-    return weather.select(F.col("id").alias("city_id"), "state_id", "city_name").join(
-        st, "state_id", "inner")
+def city_keys(weather: DataFrame) -> DataFrame:
+    """The id, state and name of every loaded city with its exact place."""
+    return weather.select(F.col("id").alias("city_id"), "state_id", "city_name", *PLACE_KEY)
 
 
 def upsert(source: DataFrame, target: DataFrame | None, key: str = "city_id") -> DataFrame:
@@ -160,20 +167,9 @@ def upsert(source: DataFrame, target: DataFrame | None, key: str = "city_id") ->
     return target.join(source.select(key), key, "left_anti").unionByName(source)
 
 
-def health_source(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Health rows of loaded cities, matched on (stateabbr, city_name)."""
-    return (rows.join(keys, ["stateabbr", "city_name"], "inner")
-            .select("city_id", "city_name", "state_id", *HEALTH_MEASURES))
-
-
-def sun_source(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return (rows.join(keys, ["stateabbr", "city_name"], "inner")
-            .select("city_id", "city_name", "state_id", *SUN_MEASURES))
-
-
-def elevation_source(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return (rows.join(keys, ["stateabbr", "city_name"], "inner")
-            .select("city_id", "city_name", "state_id", "elevation"))
+def of_cities(rows: DataFrame, keys: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``values`` of the places in ``rows`` that are loaded cities, under the city's id and name."""
+    return rows.select(*PLACE_KEY, *values).join(keys, PLACE_KEY).select("city_id", "city_name", "state_id", *values)
 
 
 def load_elevation(source: DataFrame, target: DataFrame | None = None,
@@ -216,17 +212,17 @@ class Warehouse:
 
     def keys(self):
         if "_keys" not in self._tables:
-            self._tables["_keys"] = city_keys(self["weather"], self["state"])
+            self._tables["_keys"] = city_keys(self["weather"])
         return self._tables["_keys"]
 
     def _build_health(self):
-        return upsert(health_source(self.src.health_rows(), self.keys()), None)
+        return upsert(of_cities(self.src.health_rows(), self.keys(), HEALTH_MEASURES), None)
 
     def _build_elevation(self):
-        return load_elevation(elevation_source(self.src.elevation_rows(), self.keys()))
+        return load_elevation(of_cities(self.src.elevation_rows(), self.keys(), ["elevation"]))
 
     def _build_sun(self):
-        return upsert(sun_source(self.src.sun_rows(), self.keys()), None)
+        return upsert(of_cities(self.src.sun_rows(), self.keys(), SUN_MEASURES), None)
 
 
 def build_tables(raw: RawTables) -> Warehouse:
@@ -250,34 +246,28 @@ def load_report(tables: dict) -> DataFrame:
 
 
 def commit_warehouse(raw: RawTables, store: TableStore, label: str = "build",
-                     names: list[str] | None = None, from_empty: bool = False) -> dict:
+                     names: list[str] | None = None) -> dict:
     """Load the tables into the store, parents first, each committed whole.
 
     Children are computed from the committed parents read back, which also
     cuts the plan's lineage at every table. Loading into a store that already
     holds the tables skips loaded keys and upserts the rest, so a rerun on the
     same inputs writes identical tables. ``names`` limits the load to those
-    tables and the parents they need. With ``from_empty`` every table is loaded
-    into an empty target and committed as the new version, so rows whose
-    source rows are gone (a place that left its state's top three) disappear.
+    tables and the parents they need.
     """
     wanted = set(names or TABLES)
     src = WarehouseSources(raw)
-
-    def current(name):
-        return None if from_empty else store.read(name)
-
-    out = {"state": store.commit("state", load_state(src.state_codes(), current("state")), label)}
+    out = {"state": store.commit("state", load_state(src.state_codes(), store.read("state")), label)}
     if wanted == {"state"}:
         return out
     out["weather"] = store.commit("weather", load_weather(
-        weather_candidates(src.weather_rows(), out["state"]), current("weather")), label)
-    keys = city_keys(out["weather"], out["state"])
+        weather_candidates(src.weather_rows(), out["state"]), store.read("weather", schemas.CITIES)), label)
+    keys = city_keys(store.read("weather", schemas.CITIES))
     children = {
-        "health": lambda: upsert(health_source(src.health_rows(), keys), current("health")),
-        "elevation": lambda: load_elevation(elevation_source(src.elevation_rows(), keys),
-                                            current("elevation")),
-        "sun": lambda: upsert(sun_source(src.sun_rows(), keys), current("sun")),
+        "health": lambda: upsert(of_cities(src.health_rows(), keys, HEALTH_MEASURES), store.read("health")),
+        "elevation": lambda: load_elevation(of_cities(src.elevation_rows(), keys, ["elevation"]),
+                                            store.read("elevation")),
+        "sun": lambda: upsert(of_cities(src.sun_rows(), keys, SUN_MEASURES), store.read("sun")),
     }
     # The three child tables depend only on the committed parents, so their
     # jobs are submitted together and share the executors; each table still
@@ -361,10 +351,10 @@ FROM rows"""
 # builds on them.
 WAREHOUSE_CTE = (WINTER_MEANS_CTE + "," + PLACE_MEANS_CTE.format(scope=SELECTED_SCOPE) + ","
                  + _STATE_IDS_CTE + """,
-overrides AS (SELECT DISTINCT stateabbr, placename, new_name FROM name_overrides),
 state_table AS (SELECT CAST(state_id AS BIGINT) AS id, stateabbr AS state_abbr FROM state_ids),
-weather_table AS (
-  SELECT CAST(row_number() OVER (ORDER BY i.state_id, s.rank, w.placename) AS BIGINT) AS id, w.city_name,
+city_rows AS (
+  SELECT CAST(row_number() OVER (ORDER BY i.state_id, s.rank, w.placename) AS BIGINT) AS id,
+         w.stateabbr, w.placename, w.city_name,
          CAST(i.state_id AS BIGINT) AS state_id,
          round_even(CAST(w.temp_medium * 1.8 - 459.67 AS DECIMAL(38, 10)), 2)::DOUBLE AS temp,
          round_even(CAST(w.pressure_medium AS DECIMAL(38, 10)), 2)::DOUBLE AS pressure,
@@ -374,20 +364,18 @@ weather_table AS (
   JOIN selected s ON s.stateabbr = w.stateabbr AND s.placename = w.placename
   JOIN state_ids i ON i.stateabbr = w.stateabbr
 ),
+weather_table AS (SELECT id, city_name, state_id, temp, pressure, humidity, clouds FROM city_rows),
 loaded_cities AS (
-  SELECT t.id AS city_id, t.state_id, i.stateabbr, t.city_name
-  FROM weather_table t JOIN state_ids i ON i.state_id = t.state_id
+  SELECT t.id AS city_id, t.state_id, t.city_name, t.stateabbr, t.placename FROM city_rows t
 ),
 health_table AS (
   SELECT k.city_id, k.city_name, k.state_id, s.depression, s.mh_not_good, s.sleep_less_7, s.no_leis_phy_act
-  FROM selected s
-  LEFT JOIN overrides o ON o.stateabbr = s.stateabbr AND o.placename = s.placename
-  JOIN loaded_cities k ON k.stateabbr = s.stateabbr AND k.city_name = coalesce(o.new_name, s.placename)
+  FROM selected s JOIN loaded_cities k ON k.stateabbr = s.stateabbr AND k.placename = s.placename
 ),
 sun_table AS (
   SELECT k.city_id, k.city_name, k.state_id, m.temp, m.app_temp, m.rad, m.prec, m.rain, m.snow,
          m.prec_hours, m.sunlight_hours
-  FROM place_means m JOIN loaded_cities k ON k.stateabbr = m.stateabbr AND k.city_name = m.city_name
+  FROM place_means m JOIN loaded_cities k ON k.stateabbr = m.stateabbr AND k.placename = m.placename
 ),
 last_elevation AS (
   SELECT * FROM (
@@ -400,9 +388,7 @@ last_elevation AS (
 ),
 elevation_table AS (
   SELECT k.city_id, k.city_name, k.state_id, e.elevation
-  FROM last_elevation e
-  LEFT JOIN overrides o ON o.stateabbr = e.stateabbr AND o.placename = e.placename
-  JOIN loaded_cities k ON k.stateabbr = e.stateabbr AND k.city_name = coalesce(o.new_name, e.placename)
+  FROM last_elevation e JOIN loaded_cities k ON k.stateabbr = e.stateabbr AND k.placename = e.placename
 )""")
 
 HEALTH_TABLE_SQL = "WITH " + WAREHOUSE_CTE + "\nSELECT * FROM health_table"

@@ -128,6 +128,9 @@ WEATHER = T.StructType([
     _f("humidity", _DOUBLE), _f("clouds", _DOUBLE),
 ])
 
+# The weather table with the exact place of each city, as its files hold it.
+CITIES = T.StructType([*WEATHER.fields, _f("stateabbr", _STRING), _f("placename", _STRING)])
+
 HEALTH_MEASURES = ["depression", "mh_not_good", "sleep_less_7", "no_leis_phy_act"]
 
 HEALTH = T.StructType(

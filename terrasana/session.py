@@ -1,6 +1,5 @@
 """Session settings and the shared folder for checkpoints and written tables."""
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,3 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A new folder under the shared checkpoint folder for one run's written tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -62,14 +62,17 @@ class TableStore:
         log = self._log(name)
         return log is not None and not log.where(F.col("label") == label).isEmpty()
 
-    def read(self, name: str) -> DataFrame | None:
-        """The latest committed version, or None when the table has none."""
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The latest committed version, or None when the table has none.
+
+        ``schema`` reads other columns of the table's files than its usual ones.
+        """
         v = self.latest_version(name)
         if v is None:
             return None
         reader = self.spark.read
-        if name in self.schemas:
-            reader = reader.schema(self.schemas[name])
+        if schema or name in self.schemas:
+            reader = reader.schema(schema or self.schemas[name])
         return reader.parquet(self.version_path(name, v))
 
     def read_or_empty(self, name: str) -> DataFrame:
