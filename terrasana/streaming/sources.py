@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from terrasana import schemas
-from terrasana.session import local_path
 
 
 def raw_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -19,13 +18,13 @@ def raw_stream(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    local = local_path(path)
-    is_file = local is not None and _is_file(local)
-    if is_file:
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
 
 
-def _is_file(path: str) -> bool:
-    import os
-    return os.path.isfile(path)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file in whatever store Spark reads it from."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(found) and store.getFileStatus(found).isFile()

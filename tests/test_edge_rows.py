@@ -60,7 +60,7 @@ def test_longest_freezes_against_plain_python(spark, small_dir):
 @pytest.mark.parametrize("last", ["state", "sun"])
 def test_load_stopped_between_commits_is_completed(spark, small_dir, out_dir, monkeypatch, last):
     names = warehouse_load.STREAMED
-    batch = warehouse_load.envelope({n: read_raw(spark, small_dir, n) for n in names})
+    batch = warehouse_load.summary_rows({n: read_raw(spark, small_dir, n) for n in names})
     sink = warehouse_load.WarehouseBatchSink(spark, os.path.join(out_dir, "load"), read_raw(spark, small_dir, "name_overrides"))
     commit = sink.store.commit
 
@@ -77,3 +77,51 @@ def test_load_stopped_between_commits_is_completed(spark, small_dir, out_dir, mo
     want = warehouse.build_tables(RawTables(spark, small_dir))
     for name in warehouse.TABLES:
         assert again.store.read(name).count() == want[name].count() > 0, name
+
+
+def test_namesakes_within_a_state_keep_their_own_rows(spark, small_dir):
+    """One selected place is renamed to another of its state; each city still has one row with its own values."""
+    raw = RawTables(spark, small_dir)
+    plain = reports.city_profiles(warehouse.build_tables(raw)).where("elevation IS NOT NULL AND rad IS NOT NULL")
+    cities = {}
+    for r in plain.orderBy("city_id").collect():
+        cities.setdefault(r.state, []).append(r)
+    state, (one, other) = next((s, rows[:2]) for s, rows in cities.items() if len(rows) > 1)
+    taken = spark.createDataFrame([(state, other.city_name, one.city_name)], schemas.NAME_OVERRIDES)
+    frames = {name: getattr(raw, name) for name in schemas.RAW} | {"name_overrides": raw.name_overrides.union(taken)}
+    tables = warehouse.build_tables(RawTables.from_frames(spark, frames))
+    before = warehouse.build_tables(raw)
+    for name in ("health", "elevation", "sun"):
+        rows = {r.city_id: r.asDict() for r in tables[name].collect()}
+        assert len(rows) == tables[name].count() == before[name].count(), name
+        was = {r.city_id: r.asDict() for r in before[name].collect()}
+        assert rows[other.city_id] == was[other.city_id] | {"city_name": one.city_name}, name
+        assert rows[one.city_id] == was[one.city_id], name
+
+
+def test_micro_batch_reads_only_the_states_it_touches(spark, small_dir, out_dir):
+    load = os.path.join(out_dir, "load")
+    rows = {n: read_raw(spark, small_dir, n) for n in warehouse_load.STREAMED}
+    sink = warehouse_load.WarehouseBatchSink(spark, load, read_raw(spark, small_dir, "name_overrides"))
+    sink(warehouse_load.summary_rows(rows), 0)
+    first = {n: {tuple(r) for r in sink.store.read(n).collect()} for n in warehouse.TABLES}
+    state = rows["place_records"].first().stateabbr
+    for folder in os.listdir(os.path.join(load, "summaries", "batch=0")):
+        if folder.startswith("stateabbr=") and folder != f"stateabbr={state}":
+            for file in os.listdir(os.path.join(load, "summaries", "batch=0", folder)):
+                with open(os.path.join(load, "summaries", "batch=0", folder, file), "w") as f:
+                    f.write("damaged for this test")  # reading it would fail
+    # Made-up record: a new largest place of one state.
+    top = rows["place_records"].where(F.col("stateabbr") == state).limit(1).withColumns({
+        "placename": F.lit("Newest Town"), "totalpopulation": F.lit("99999999"), "record_seq": F.lit(1 << 40)})
+    weather = rows["climate_normals"].where("http_status = 200 AND size(result) = 12").limit(1).withColumns({
+        "placename": F.lit("Newest Town"), "stateabbr": F.lit(state), "fetch_id": F.lit(1 << 40)})
+    nothing = {n: df.limit(0) for n, df in rows.items()}
+    sink(warehouse_load.summary_rows(nothing | {"place_records": top, "climate_normals": weather}), 1)
+    now = {n: {tuple(r) for r in sink.store.read(n).collect()} for n in warehouse.TABLES}
+    assert now["state"] == first["state"]
+    number = next(i for i, code in now["state"] if code == state)
+    assert "Newest Town" in {r[1] for r in now["weather"]}
+    for name in warehouse.TABLES[1:]:
+        assert {r for r in now[name] if r[2] != number} == {r for r in first[name] if r[2] != number}, name
+        assert len([r for r in now[name] if r[2] == number]) <= 3
