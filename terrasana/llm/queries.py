@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasana.llm import (byte_pairs, exact, language, packing, perplexity, quality, repeats, simhash, token_store,
-                           warc)
+from terrasana.llm import (byte_pairs, divergence, exact, language, licenses, packing, perplexity, quality, repeats,
+                           simhash, token_store, warc)
 from terrasana.session import work_dir
 
 
@@ -98,3 +98,13 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a character model of the documents that are labelled good and not toxic."""
     trusted = table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
     return perplexity.judge(table(spark, tables_dir, "documents"), trusted)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of its language's other sources, and which words set it apart."""
+    return divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
