@@ -5,6 +5,7 @@ code generation; none of them runs Python per row.
 """
 
 from terrasana.functions.values import (
+    is_json,
     kelvin_to_fahrenheit,
     parse_decimal,
     parse_whole,

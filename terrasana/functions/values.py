@@ -69,3 +69,15 @@ def text_decimals(col, digits: int = 3) -> Column:
     """
     c = _c(col)
     return F.when(c.isNotNull(), F.format_string(f"%.{digits}f", round_half_even(c, digits)))
+
+
+def is_json(col) -> Column:
+    """Whether text is one complete JSON value with nothing but white space around it; null counts as none.
+
+    Spark's parser ignores what follows a value. Inside an object or a list such text is an error, and no text is
+    well-formed in both unless it is a single value.
+    """
+    text = _c(col)
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return in_object.isNotNull() & in_list.isNotNull()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrasana import schemas
+from terrasana.functions import is_json
 from terrasana.plans.places import PLACE_KEY, select_largest_places
 from terrasana.plans.reports import city_profiles
 from terrasana.plans.warehouse import commit_warehouse
@@ -33,14 +34,10 @@ SERVICES = {
 
 
 def complete_json(body: Column, kind: T.DataType, opening: str) -> Column:
-    """The value of a body that is one complete JSON value and begins with ``opening``, else null.
-
-    Within an outer object, text that follows the value is an error instead of being skipped.
-    """
+    """The value of a body that is one complete JSON value and begins with ``opening``, else null."""
     whole = F.concat(F.lit('{"value":'), body, F.lit("}"))
-    valid = F.ltrim(body).startswith(opening) & F.try_parse_json(whole).isNotNull()
     outer = T.StructType([T.StructField("value", kind)])
-    return F.when(valid, F.from_json(whole, outer)["value"])
+    return F.when(F.ltrim(body).startswith(opening) & is_json(body), F.from_json(whole, outer)["value"])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -107,18 +104,18 @@ def refresh(pages: DataFrame, recorded: DataFrame, overrides: DataFrame, store:
 
 # Jobs of (spark, tables_dir).
 
-def _recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recorded_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ANSWERS).parquet(table_path(tables_dir, "recorded_responses"))
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recorded_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(table_path(tables_dir, "recorded_pages"))
 
 
 def _fetched(spark: SparkSession, tables_dir: str, service: str) -> DataFrame:
     """Saves the answers for the largest places and returns those of one service in the form of its raw table."""
     places = select_largest_places(RawTables(spark, tables_dir).place_records)
-    recorded = _recorded(spark, tables_dir).where(F.col("service") == service)
+    recorded = recorded_answers(spark, tables_dir).where(F.col("service") == service)
     answers = answers_for(places, recorded).where(F.col("service") == service)
     return parse_answers(TableStore(spark, work_dir(spark, f"{service}-answers")).commit(service, answers), service)
 
@@ -126,7 +123,7 @@ def _fetched(spark: SparkSession, tables_dir: str, service: str) -> DataFrame:
 def health_extract_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves the answered pages of the health extract and returns their place records."""
     store = TableStore(spark, work_dir(spark, "health-answers"))
-    return parse_pages(store.commit("health_answers", _pages(spark, tables_dir)))
+    return parse_pages(store.commit("health_answers", recorded_pages(spark, tables_dir)))
 
 
 def climate_normals_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,4 +141,4 @@ def elevation_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_from_services_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The whole way from recorded answers to city profiles; ``state_dir`` keeps answers and tables for later runs."""
     store = TableStore(spark, state_dir or work_dir(spark, "refresh"), schemas.WAREHOUSE)
-    return refresh(_pages(spark, tables_dir), _recorded(spark, tables_dir), RawTables(spark, tables_dir).name_overrides, store)
+    return refresh(recorded_pages(spark, tables_dir), recorded_answers(spark, tables_dir), RawTables(spark, tables_dir).name_overrides, store)

@@ -17,7 +17,7 @@ def loads(body, kind):
 
 def test_pages_against_plain_python(spark, small_dir):
     last = {}
-    for p in sorted(refresh._pages(spark, small_dir).collect(), key=lambda p: p.response_id):
+    for p in sorted(refresh.recorded_pages(spark, small_dir).collect(), key=lambda p: p.response_id):
         places = loads(p.body, list) if p.http_status == 200 else None
         if places is not None:
             last[p.extract_threshold, p.page_no] = places
@@ -30,7 +30,7 @@ def test_pages_against_plain_python(spark, small_dir):
 
 
 def test_answers_against_plain_python(spark, small_dir):
-    recorded = {r.response_id: r for r in refresh._recorded(spark, small_dir).collect()}
+    recorded = {r.response_id: r for r in refresh.recorded_answers(spark, small_dir).collect()}
     jobs = {"climate": (refresh.climate_normals_fetch_job, "result"), "daily": (refresh.daily_series_fetch_job, "daily"),
             "elevation": (refresh.elevation_fetch_job, "elevation")}
     for service, (job, field) in jobs.items():
