@@ -16,6 +16,7 @@ from terrasana.plans.places import PLACE_KEY, select_largest_places
 from terrasana.plans.reports import city_profiles
 from terrasana.plans.warehouse import commit_warehouse
 from terrasana.session import work_dir
+from terrasana.sources.extract import ask_extracts, save_pages
 from terrasana.sources.raw import RawTables, table_path
 from terrasana.sources.store import TableStore
 
@@ -126,6 +127,19 @@ def health_extract_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_pages(store.commit("health_answers", recorded_pages(spark, tables_dir)))
 
 
+def places_above(pages: DataFrame, population: int) -> DataFrame:
+    """Places with more inhabitants than ``population``, asked of the smallest extract that has them all."""
+    spark, path = pages.sparkSession, work_dir(pages.sparkSession, "saved-pages")
+    save_pages(pages, path)
+    threshold = pages.where(F.col("extract_threshold") <= population).agg(F.max("extract_threshold")).first()[0]
+    wanted = (F.col("population") > population) & (F.col("extract_threshold") == (threshold or 0))
+    return ask_extracts(spark, path, wanted)
+
+
+def places_above_job(spark: SparkSession, tables_dir: str, population: int = 25_000) -> DataFrame:
+    return places_above(recorded_pages(spark, tables_dir), population)
+
+
 def climate_normals_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fetched(spark, tables_dir, "climate")
 

@@ -1,5 +1,7 @@
 """Requests through the ledger against plain Python; bodies in this file are made up for the tests."""
 
+import contextlib
+import io
 import json
 import os
 from collections import Counter, defaultdict
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from terrasana.functions import is_json
 from terrasana.plans import refresh, requests
+from terrasana.sources import extract
 from terrasana.sources.fetch import fetch_responses
 from terrasana.sources.ledger import RequestLedger
 
@@ -84,3 +87,27 @@ def test_stopped_run_asks_only_what_is_open(spark, out_dir):
     got = {r["item"]: r for r in RequestLedger(spark, out_dir + "/ledger", ["service", "item"], attempts=2, at_once=8).run(wanted, ask).collect()}
     assert asked == {str(i): 2 if i % 3 == 0 else 1 for i in range(40)}
     assert all((r.attempts, r.answered) == ((2, False) if int(i) % 3 == 0 else (1, True)) for i, r in got.items()) and len(got) == 40
+
+
+def test_threshold_reaches_the_source(spark, small_dir, out_dir, monkeypatch):
+    pages = refresh.recorded_pages(spark, small_dir)
+    records = refresh.parse_pages(pages).collect()
+    for population in (5_000, 25_000, 10**9):
+        threshold = max(t for t in {r.extract_threshold for r in records} if t <= population)
+        want = [(r.stateabbr, r.placename, int(r.totalpopulation), r.depression_crudeprev) for r in records
+                if r.extract_threshold == threshold and int(r.totalpopulation) > population]
+        got = refresh.places_above(pages, population)
+        assert sorted(map(str, map(tuple, got.select("stateabbr", "placename", "population", "depression_crudeprev").collect()))) == sorted(
+            map(str, want))
+    extract.save_pages(pages, out_dir + "/pages")
+    plan = io.StringIO()
+
+    def explained(df, path):
+        with contextlib.redirect_stdout(plan):
+            df.explain("formatted")
+        return df
+
+    monkeypatch.setattr(extract, "write_table", explained)
+    rows = extract.ask_extracts(spark, out_dir + "/pages", (F.col("population") > 25_000) & (F.col("stateabbr") != "AA")).collect()
+    assert "PushedFilters: [GreaterThan(population,25000)" in plan.getvalue()
+    assert len(rows) == len([r for r in records if int(r.totalpopulation) > 25_000 and r.stateabbr != "AA"]) > 0

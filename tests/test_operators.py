@@ -67,6 +67,14 @@ def test_greedy_two_key_dedup_matches_sequential_rule(spark, seed):
     assert got == _sequential(rows)
 
 
+def test_long_chain_of_conflicts_is_decided_in_few_rounds(spark):
+    """Each row shares one key with the row before it, so one round for each accepted row would never end in time."""
+    rows = [(i, i // 2, (i + 1) // 2, 1) for i in range(10_000)] + [(20_000 + i, -1, i, 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "o int, x int, y int, a int").repartition(4)
+    got = {r.o: r.accepted for r in greedy_two_key_dedup(df, "o", ["x"], ["y"]).collect()}
+    assert got == _sequential([r[:3] for r in rows])
+
+
 def test_min_max_scale_nulls_and_flat_columns(spark):
     df = spark.createDataFrame([("a", 1.0, 5.0), ("b", 3.0, 5.0), ("c", None, 5.0), ("d", 2.0, None)],
                                "k string, x double, y double")
