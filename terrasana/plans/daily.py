@@ -23,6 +23,7 @@ from terrasana.functions.clock import (
 from terrasana.functions.series import head, mean_of
 from terrasana.operators.bounded import keep_keys
 from terrasana.operators.latest import latest_per_key
+from terrasana.operators.ordered import running_mean
 from terrasana.plans.places import (
     PLACE_KEY,
     SELECTED_PLACES_CTE,
@@ -251,6 +252,19 @@ def longest_freezes(responses: DataFrame, records: DataFrame, freezing: float =
 # Jobs of (spark, tables_dir).
 
 
+def temperature_to_date(responses: DataFrame) -> DataFrame:
+    """Per place and day of its last usable series: the day's mean temperature and the mean from the first day to it."""
+    used = F.arrays_zip(_d("time").alias("time"), head(_d("temperature_2m_mean"), days()).alias("temperature"))
+    latest = latest_per_key(usable_daily(responses).select(*PLACE_KEY, *RESPONSE_ORDER, used.alias("days")),
+                            PLACE_KEY, RESPONSE_ORDER, ["days"])
+    rows = latest.select(*PLACE_KEY, F.inline("days")).select(*PLACE_KEY, parse_date(F.col("time")).alias("day"), "temperature")
+    return running_mean(rows, PLACE_KEY, [F.col("day")], "temperature", "temperature_to_date")
+
+
+def temperature_to_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temperature_to_date(RawTables(spark, tables_dir).daily_series)
+
+
 def longest_freezes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return longest_freezes(raw.daily_series, raw.place_records)

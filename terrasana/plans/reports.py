@@ -3,17 +3,18 @@
 Every report reads the five tables of a warehouse (a dict of DataFrames) and
 returns one DataFrame. State-level results hold one row per state, so the few
 global steps over them (scaling extrema, ranking, carrying values forward)
-work on tiny inputs; city-level joins are equi-joins on the city id.
+work on small inputs, though none needs them in one task; city-level joins are equi-joins on the city id.
 """
 
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasana.functions import round_half_even, text_decimals
 from terrasana.operators.fit import ols, pearson, simple_fit
+from terrasana.operators.ordered import fill_forward, number_rows
 from terrasana.operators.scaling import min_max_scale
 from terrasana.plans.warehouse import WAREHOUSE_CTE, build_tables, commit_warehouse, new_store
 from terrasana.schemas import HEALTH_MEASURES
@@ -74,15 +75,7 @@ def state_overview(tables) -> DataFrame:
 
 def state_overview_carried(tables) -> DataFrame:
     """The overview where a state without rows repeats the previous state's means."""
-    means = _state_means(tables)
-    w = Window.orderBy("state_id").rowsBetween(Window.unboundedPreceding, 0)
-    has = F.col(list(OVERVIEW_COLUMNS)[0]).isNotNull()
-    # Carry the whole tuple of the nearest earlier state that has values.
-    carried = means.withColumn("_src", F.last(F.when(has, F.col("state_id")), True).over(w))
-    src = means.where(has).select(F.col("state_id").alias("_src"),
-                                  *[F.col(c).alias(f"_{c}") for c in OVERVIEW_COLUMNS])
-    filled = carried.join(src, "_src", "left").select(
-        "state", "state_id", *[F.col(f"_{c}").alias(c) for c in OVERVIEW_COLUMNS])
+    filled = fill_forward(_state_means(tables), [F.col("state_id")], list(OVERVIEW_COLUMNS))
     return _scaled_overview(filled)
 
 
@@ -154,8 +147,8 @@ def trend_lines(by_state: DataFrame) -> DataFrame:
 
 def depression_ranking(by_state: DataFrame) -> DataFrame:
     """States by depression, highest first; equal values go to the smaller state_id."""
-    w = Window.orderBy(F.col("depression").desc_nulls_last(), F.col("state_id"))
-    return by_state.select("state", "depression", F.row_number().over(w).cast("int").alias("position"))
+    ranked = number_rows(by_state, [F.col("depression").desc_nulls_last(), F.col("state_id")], "position")
+    return ranked.select("state", "depression", F.col("position").cast("int"))
 
 
 def _raw_scaled(tables, missing: float | None = None) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from terrasana import schemas
 from terrasana.functions import kelvin_to_fahrenheit, round_half_even
 from terrasana.operators.bounded import keep_keys
-from terrasana.operators.ids import sequential_ids
 from terrasana.operators.latest import latest_per_key
+from terrasana.operators.ordered import number_rows
 from terrasana.plans.climate import WINTER_MEANS_CTE, winter_means
 from terrasana.plans.daily import PLACE_MEANS_CTE, SELECTED_SCOPE, series_means
 from terrasana.plans.places import (
@@ -45,6 +45,7 @@ from terrasana.sources.raw import RawTables
 from terrasana.sources.store import TableStore
 
 TABLES = ["state", "weather", "health", "elevation", "sun"]
+CITY_ORDER = ["state_id", "rank", "placename"]  # of the cities' ids
 WEATHER_VALUES = ["temp", "pressure", "humidity", "clouds"]
 
 
@@ -150,7 +151,7 @@ def load_weather(candidates: DataFrame, target: DataFrame | None = None,
     if limit is not None:
         new = new.orderBy("state_id", "rank", "placename").limit(limit)
     start = next_id(target, "id", 1)
-    added = sequential_ids(new, "state_id", [F.col("rank"), F.col("placename")], "id", start)
+    added = number_rows(new, [F.col(c) for c in CITY_ORDER], "id", start)
     added = added.select(*schemas.CITIES.names)
     return added if target is None else target.unionByName(added)
 

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrasana import schemas
-from terrasana.operators.ids import sequential_ids
+from terrasana.operators.ordered import number_rows
 from terrasana.plans.climate import WINTER_COLUMNS, usable_climate, with_winter_stats
 from terrasana.plans.daily import usable_daily, with_series_means
 from terrasana.plans.places import PLACE_KEY, apply_name_overrides, rank_places, type_place_records
 from terrasana.plans.warehouse import (
+    CITY_ORDER,
     TABLES,
     city_climate,
     city_keys,
@@ -137,8 +138,7 @@ class WarehouseBatchSink:
         if cities is None:
             cities = self.spark.createDataFrame([], schemas.CITIES)
         staying = rows.join(cities.select("id", *PLACE_KEY), PLACE_KEY)
-        fresh = sequential_ids(rows.join(cities, PLACE_KEY, "left_anti"), "state_id",
-                               [F.col("rank"), F.col("placename")], "id", next_id(cities, "id", 1))
+        fresh = number_rows(rows.join(cities, PLACE_KEY, "left_anti"), [F.col(c) for c in CITY_ORDER], "id", next_id(cities, "id", 1))
         kept = cities.where(~F.col("stateabbr").isin(states))
         self.store.commit("weather", reduce(DataFrame.unionByName, [
             kept, *[df.select(*schemas.CITIES.names) for df in (staying, fresh)]]), label)
