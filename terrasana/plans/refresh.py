@@ -6,6 +6,8 @@ and its body is one complete JSON value with the expected data; any other gives
 ``error``, and only its own data is lost. A run over saved answers asks no service again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,15 +43,15 @@ def complete_json(body: Column, kind: T.DataType, opening: str) -> Column:
     return F.when(F.ltrim(body).startswith(opening) & is_json(body), F.from_json(whole, outer)["value"])
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, last_by: Sequence[str] = ("response_id",)) -> DataFrame:
     """The place records of all pages, in the order of pages and places.
 
-    Of several answers for one page, the last one that can be read counts.
+    Of several answers for one page, the last one that can be read counts; ``last_by`` says in which order.
     """
     places = complete_json(F.col("body"), T.ArrayType(T.StructType(PAGE_PLACES)), "[")
     read = pages.where("http_status = 200").withColumn("places", places).where("places IS NOT NULL")
     last = read.groupBy("extract_threshold", "page_no").agg(
-        F.max_by(F.struct("received_at", "places"), "response_id").alias("page"))
+        F.max_by(F.struct("received_at", "places"), F.struct(*last_by)).alias("page"))
     rows = last.select("extract_threshold", "page_no", F.col("page.received_at").alias("extracted_at"),
                        F.posexplode("page.places").alias("place_no", "place"))
     rows = rows.where("place.stateabbr IS NOT NULL AND place.placename IS NOT NULL")

@@ -185,11 +185,10 @@ def load_elevation(source: DataFrame, target: DataFrame | None = None,
 class Warehouse:
     """The five tables loaded into empty targets, built lazily on first use.
 
-    The selected places, the state table and the weather table are small (a
-    few rows per state) and every other table refers to them, so each is
-    checkpointed to the session's checkpoint folder once: later plans start
-    from those files instead of repeating the selection, and a lost executor
-    does not force it to be recomputed.
+    Every other table refers to the selected places, the state table and the
+    weather table, so each is stored once in the session's checkpoint folder:
+    later plans start from those files instead of repeating the selection, and
+    a lost executor does not force it to be recomputed.
     """
 
     def __init__(self, raw: RawTables, checkpoint: bool = True):
@@ -209,7 +208,7 @@ class Warehouse:
         return self._keep(load_state(self.src.state_codes()))
 
     def _build_weather(self):
-        return self._keep(load_weather(weather_candidates(self.src.weather_rows(), self["state"])))
+        return load_weather(weather_candidates(self.src.weather_rows(), self["state"]))
 
     def keys(self):
         if "_keys" not in self._tables:

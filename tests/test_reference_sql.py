@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from terrasana.plans import climate, coverage, daily, places, reports, warehouse
+from terrasana.plans import climate, coverage, daily, matching, places, reports, warehouse
 
 RAW = ["place_records", "climate_normals", "daily_series", "elevation_responses", "name_overrides"]
 
@@ -18,6 +18,7 @@ CASES = {
     "health_measure_completeness": (places.health_measure_completeness_job, places.MEASURE_COMPLETENESS_SQL),
     "population_revisions": (places.population_revisions_job, places.POPULATION_REVISIONS_SQL),
     "renamed_places": (places.renamed_places_job, places.DISPLAY_NAMES_SQL),
+    "name_match_audit": (matching.name_match_audit_job, matching.NAME_MATCHES_SQL),
     "shared_place_names": (places.shared_place_names_job, places.SHARED_PLACE_NAMES_SQL),
     "fetch_failure_report": (coverage.fetch_failure_report_job, coverage.FETCH_FAILURES_SQL),
     "climate_month_rows": (climate.climate_month_rows_job, climate.MONTH_ROWS_SQL),

@@ -4,7 +4,8 @@ import json
 from collections import defaultdict
 
 from terrasana import schemas
-from terrasana.plans import refresh
+from terrasana.plans import matching, refresh
+from terrasana.plans.places import MEASURE_FIELDS
 
 
 def loads(body, kind):
@@ -64,3 +65,42 @@ def test_second_refresh_uses_saved_answers(spark, small_dir, out_dir):
     nothing = [spark.createDataFrame([], s) for s in (refresh.PAGES, refresh.ANSWERS)]
     again = refresh.refresh(*nothing, refresh.RawTables(spark, small_dir).name_overrides, store)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(rows, key=str) and rows
+
+
+def test_extract_changes_against_plain_python(spark, small_dir):
+    """Whole answers only, as a damaged one could hide a difference in this comparison too."""
+    last = {}
+    for p in sorted(refresh.recorded_pages(spark, small_dir).collect(), key=lambda p: (p.received_at, p.response_id)):
+        places = loads(p.body, list) if p.http_status == 200 else None
+        if places is not None:
+            last[p.extract_threshold, p.page_no] = places
+    number = lambda text, kind: kind(text) if text and text.strip() else None
+
+    def values(r):
+        point = ((r.get("geolocation") or {}).get("coordinates") or [])[:2]
+        lon, lat = point if len(point) == 2 else (None, None)
+        return {"population": number(r.get("totalpopulation"), int), "lat": lat, "lon": lon,
+                **{name: number(r.get(field), float) for name, field in MEASURE_FIELDS.items()}}
+
+    new = {(r["stateabbr"], r["placename"]): values(r) for _, places in sorted(last.items()) for r in places}
+    records = refresh.RawTables(spark, small_dir).place_records
+    old = {(r.stateabbr, r.placename): values(r.asDict(recursive=True)) for r in records.orderBy("record_seq").collect()}
+    assert {(r.stateabbr, r.placename): tuple(r)[2:] for r in matching.extract_refresh_changes_job(spark, small_dir).collect()} == differences(old, new)
+    # Leave some places out on either side.
+    fewer = "placename NOT LIKE '{}%'"
+    answers = refresh.parse_pages(refresh.recorded_pages(spark, small_dir), last_by=["received_at", "response_id"])
+    got = matching.extract_changes(records.where(fewer.format("V")), answers.where(fewer.format("F")))
+    want = differences({k: v for k, v in old.items() if k[1][0] != "V"}, {k: v for k, v in new.items() if k[1][0] != "F"})
+    assert {(r.stateabbr, r.placename): tuple(r)[2:] for r in got.collect()} == want
+    assert {v[0] for v in want.values()} == {"new", "not_returned", "changed"}
+
+
+def differences(old, new):
+    want = {}
+    for key in old.keys() | new.keys():
+        a, b = old.get(key), new.get(key)
+        if a != b:
+            kind = "new" if a is None else "not_returned" if b is None else "changed"
+            fields = sorted(f for f in a if a[f] != b[f]) if kind == "changed" else None
+            want[key] = (kind, fields, *[side and side[f] for f in ("population", "depression") for side in (a, b)])
+    return want
