@@ -171,3 +171,12 @@ def test_replayed_updates_change_nothing(spark, out_dir):
     assert rows() == rows() == [("a", 2), ("c", 5)]
     sink(frame(("b", 7, True)), 2)
     assert rows() == [("a", 2), ("b", 7), ("c", 5)]
+
+
+def test_single_files_stream_from_another_store(spark, small_dir, out_dir):
+    """The tables are reached through an address that isn't a local path."""
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.streamed.link./tables", f"file://{os.path.realpath(small_dir)}")
+    assert os.path.isfile(os.path.join(small_dir, "elevation_responses.parquet"))
+    got = jobs.run_elevation_dedup(spark, "viewfs://streamed/tables", os.path.join(out_dir, "far"))
+    want = jobs.run_elevation_dedup(spark, small_dir, os.path.join(out_dir, "near"))
+    assert _rows(got) == _rows(want) != []
