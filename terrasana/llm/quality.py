@@ -1,7 +1,7 @@
 """Quality rules for texts, applied as a cascade that stops at the first rule a text fails."""
 
 from collections.abc import Mapping
-from time import perf_counter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-# Each rule says when a text fails. Counts are those of text_counts; the rest is worked out when a rule is reached.
+
+class Rule(NamedTuple):
+    """When a text fails, and how many characters or list items must be gone through to say so (both SQL)."""
+
+    fails: str
+    work: str = "1"
+
+
+# Counts are those of text_counts; the rest is worked out when a rule is reached.
 RULES = {
-    "symbols": "n_symbols > 0.1 * n_words",
-    "repeated_lines": "n_dup_lines > 0.3 * n_lines",
-    "word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
-    "words_without_letters": r"size(filter(words, w -> w RLIKE '\\p{L}')) < 0.7 * n_words",
-    "shouting": r"char_length(regexp_replace(text, '\\P{Lu}', '')) > 0.5 * word_chars",
+    "symbols": Rule("n_symbols > 0.1 * n_words"),
+    "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines"),
+    "word_length": Rule("word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
+    "words_without_letters": Rule(r"size(filter(words, w -> w RLIKE '\\p{L}')) < 0.7 * n_words", "1 + n_words"),
+    "shouting": Rule(r"char_length(regexp_replace(text, '\\P{Lu}', '')) > 0.5 * word_chars",
+                     "1 + coalesce(char_length(text), 0)"),
 }
 
 
@@ -56,40 +65,40 @@ def text_counts(docs: DataFrame) -> DataFrame:
             0L, (sum, n) -> sum + n)""")).drop("_low", "_runs", "_alike", "_repeated")
 
 
-def cascade_order(docs: DataFrame, rules: Mapping[str, str], sample_rows: int = 1000) -> list[str]:
-    """The rules' names by how many texts each rejects per second of its work, most first.
+def sampled(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``docs``, spread over the whole table by hash of doc_id; all if there are no more."""
+    share = min(1.0, rows / max(1, docs.select("doc_id").count()))
+    return docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
 
-    Both are measured on the first ``sample_rows`` rows. The order changes how soon a text is given up, not
-    which texts pass.
+
+def cascade_order(counted: DataFrame, rules: Mapping[str, Rule]) -> list[str]:
+    """The rules' names by how many of the ``counted`` texts each rejects for its work, most first; ties by name.
+
+    Work is counted, not timed, so that the same texts always give the same order. The order changes how soon a
+    text is given up, not which texts pass.
     """
-    sample = docs.limit(sample_rows).persist()
-    try:
-        rows = max(1, sample.count())
-        gains = {}
-        for name, rule in rules.items():
-            began = perf_counter()
-            rejected = sample.select(F.count_if(F.expr(rule))).first()[0]
-            gains[name] = (rejected + 1) / rows / (perf_counter() - began)
-    finally:
-        sample.unpersist()
-    return sorted(gains, key=gains.get, reverse=True)
-
-
-def first_failure(rules: Mapping[str, str], order: list[str]) -> Column:
+    if not rules:
+        return []
+    found = counted.agg(*[F.struct(F.count_if(F.expr(rule.fails)), F.coalesce(F.sum(F.expr(rule.work)), F.lit(0)))
+                          for rule in rules.values()]).first()
+    gains = {name: (rejected + 1) / (work + 1) for name, (rejected, work) in zip(rules, found)}
+    return sorted(rules, key=lambda name: (-gains[name], name))
+
+
+def first_failure(rules: Mapping[str, Rule], order: list[str]) -> Column:
     """The name of the first rule in ``order`` that a row fails, or null; later rules aren't evaluated."""
     verdict = F
     for name in order:
-        verdict = verdict.when(F.expr(rules[name]), F.lit(name))
+        verdict = verdict.when(F.expr(rules[name].fails), F.lit(name))
     return verdict.otherwise(F.lit(None).cast("string")) if order else F.lit(None).cast("string")
 
 
-def apply_rules(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+def apply_rules(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = 1000) -> DataFrame:
     """Add the counts of each text and ``failed_rule``, the first rule of the cascade that it fails (null: none).
 
-    ``docs`` has doc_id and text. A text without words fails no rule that compares shares of its words; repeated
+    The order of the cascade comes from a sample of about ``sample_rows`` texts; all texts are judged. ``docs`` has doc_id and text. A text without words fails no rule that compares shares of its words; repeated
     rows get the same verdict; an empty table gives no rows; other columns of ``docs`` are dropped.
     """
     docs = docs.select("doc_id", "text")
-    counted = text_counts(docs)
-    order = cascade_order(text_counts(docs), rules)
-    return counted.withColumn("failed_rule", first_failure(rules, order)).drop("words")
+    order = cascade_order(text_counts(sampled(docs, sample_rows)), rules)
+    return text_counts(docs).withColumn("failed_rule", first_failure(rules, order)).drop("words")
