@@ -96,7 +96,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """Read the records that the rows of ``index`` select: page_id, record_type, refers_to, payload, its size and digest.
 
-    The rows are sorted by file and offset, and reads of near ranges are joined into one.
+    The rows are sorted by file and offset, and reads of near ranges are joined into one. There are as many tasks as
+    files, however short the index is.
     """
     kind = index.schema["page_id"].dataType.simpleString()
 
@@ -122,7 +123,8 @@ def read_records(index: DataFrame) -> DataFrame:
                      ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()))})
                 first = last + 1
 
-    ordered = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    files = index.select(F.count_distinct("file")).first()[0]
+    ordered = index.select("file", "offset", "length").repartitionByRange(max(1, files), "file", "offset").sortWithinPartitions("file", "offset")
     records = ordered.mapInArrow(read, "page_id string, record_type string, refers_to string, payload binary, "
                                        "payload_bytes long, payload_digest string")
     number = lambda name: F.expr(f"CAST(nullif({name}, 'None') AS {kind})")
