@@ -75,30 +75,15 @@ def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[
     return cuts[::-1]
 
 
-def last_cuts(start: int, end: int, length: int) -> list[int]:
-    """Cuts of the last window: lengths that are powers of two need no padding, if that is worth the cuts."""
-    left = end - start
-    if (left.bit_count() - 1) * FREE_CUT >= length - left:
-        return [end]
-    cuts = []
-    while left:
-        start += 1 << (left.bit_length() - 1)
-        left = end - start
-        cuts.append(start)
-    return cuts
-
-
 def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack the ids of every text of ``docs`` (doc_id, text) into sequences of at most ``length`` tokens.
 
     Each document's ids end with ``end_id``. Returns one row per piece of a document: ``start`` in the
     document, ``length``, ``doc_tokens``, the ``sequence_id`` and ``offset`` that it has there, and its
-    ``ids`` as little-endian unsigned 32-bit numbers. Pad a sequence to ``length`` unless it is a power of
-    two long. A null or empty text is a document of the end id alone; repeated rows are packed each; an
+    ``ids`` as little-endian unsigned 32-bit numbers. Sequences are to be padded to ``length``; the last one of
+    each task takes what is left. A null or empty text is a document of the end id alone; repeated rows are packed each; an
     empty table gives no rows; other columns are ignored.
     """
-    if length & (length - 1):
-        raise ValueError("the sequence length must be a power of two")
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +100,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
             ids = np.concatenate(streams)[begun:]
             places, penalties = cut_places(ids, doc_ends, ends)
             cuts = cheapest_cuts(places.tolist(), penalties.tolist(), length)
-            if last:
-                cuts = cuts[:-1] + last_cuts(cuts[-2] if len(cuts) > 1 else 0, cuts[-1], length)
-            else:
-                cuts = cuts[:-1]
-            cuts = np.array(cuts)
+            cuts = np.array(cuts if last else cuts[:-1])
             stops = np.union1d(doc_ends[doc_ends <= cuts[-1]], cuts)
             starts = np.append(0, stops[:-1])
             doc, sequence = np.searchsorted(doc_ends, starts, "right"), np.searchsorted(cuts, starts, "right")
