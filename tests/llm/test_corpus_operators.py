@@ -74,6 +74,16 @@ def test_packing_holds_each_token_once(docs, word_tokens, monkeypatch):
     assert max(fill.values()) <= 64
 
 
+def test_packing_needs_few_sequences(docs):
+    tokens, sequences = Counter(), {}
+    for p in packing.pack_sequences(docs, WORDS, 2048).collect():
+        tokens[p.sequence_id >> 36] += p.length  # of each task
+        sequences.setdefault(p.sequence_id >> 36, set()).add(p.sequence_id)
+    assert sum(tokens.values()) > 20 * 2048
+    for task, n in tokens.items():
+        assert len(sequences[task]) <= -(-n // (2048 - packing.FREE_STEP))
+
+
 def test_quality_counts_against_plain_python(docs, texts):
     split = lambda t: t.translate({c: " " for c in range(9, 14)}).split(" ")
     for r in quality.apply_rules(docs).collect():
@@ -102,6 +112,26 @@ def test_rule_order_does_not_change_verdicts(docs):
     assert a == b and a
 
 
+def test_rules_are_ordered_by_rejections_for_their_work(docs):
+    rules = {"b": quality.Rule("n_words < 9"), "a": quality.Rule("n_words < 9"), "dear": quality.Rule("n_words < 9", "n_words"),
+             "idle": quality.Rule("n_words < 0")}
+    assert quality.cascade_order(quality.text_counts(docs), rules)[:2] == ["a", "b"]
+    orders = {tuple(quality.cascade_order(quality.text_counts(quality.sampled(docs.repartition(n), 50)), quality.RULES))
+              for n in (1, 4, 20)}
+    assert len(orders) == 1
+    assert 20 < quality.sampled(docs, 50).count() < 90 and quality.sampled(docs, 10 ** 6).count() == docs.count()
+
+
+def test_quality_columns_of_documents(spark, odd_dir):
+    rows = {}
+    for r in queries.table(spark, odd_dir, "documents").collect():
+        rows.setdefault(r.doc_id, []).append(r.text or "")
+    for r in queries.document_quality(spark, odd_dir).collect():
+        assert r.n_symbols in [sum(map(t.count, "#*$%&|<>")) for t in rows[r.doc_id]]
+        assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
+        assert r.kept == (not r.base_failed and r.failed_rule is None)
+
+
 def test_near_duplicates_against_all_pairs(spark):
     random.seed(2)
     base = [random.choice("abcdefghij") * random.randint(1, 5) for _ in range(3000)]
@@ -173,6 +203,7 @@ def test_archives_round_trip(spark, texts):
         other = last[html or ""] if len((html or "").encode()) >= 1000 else i
         assert (got[i].refers_to, got[i].payload) == ((None, (html or "").encode()) if other == i else (other, None))
     assert [r.page_id for r in warc.read_records(index.where("page_id = 500")).collect()] == [500]
+    assert warc.read_records(index).rdd.getNumPartitions() == index.select("file").distinct().count()
 
 
 def test_byte_pairs_like_the_library_and_back(docs, texts):
@@ -182,13 +213,16 @@ def test_byte_pairs_like_the_library_and_back(docs, texts):
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
 
 
-def test_units_do_not_depend_on_chunks():
-    import regex
-    pattern = regex.compile(byte_pairs.UNIT_PATTERN)
+def test_chunks_of_long_texts_join_to_the_same_ids(spark):
     random.seed(1)
-    for _ in range(500):
-        text = "".join(random.choice(["a", "bc", " ", "  ", "\n", "1", "!", "'s", "'", "x" * 30]) for _ in range(50))
-        assert byte_pairs.units(pattern, text, 10, 5) == pattern.findall(text)
+    parts = ["a", "bc", " ", "  ", "\n", "1", "!", "'s", "'", "é", "x" * 30]
+    texts = {i: "".join(random.choice(parts) for _ in range(random.randint(1, 150))) for i in range(200)}
+    texts |= {200: texts[3], 201: "x" * 500, 202: " " * 500, 203: None, 204: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    library = byte_pairs.unit_ids(RANKS, byte_pairs.UNIT_PATTERN).encoding
+    got = byte_pairs.encode_texts(docs, RANKS, chunk=40, overlap=20).collect()
+    assert {r.doc_id: numbers(r.ids) for r in got} == {i: library.encode_ordinary(t or "") for i, t in texts.items()}
+    assert len(got) == len(texts)
 
 
 @pytest.mark.parametrize("chunk_characters", [10 ** 9, 3000])
