@@ -46,6 +46,19 @@ def number_rows(df: DataFrame, order: Sequence[Column], id_col: str = "id", star
     return numbered.withColumn(id_col, (start + F.col("_before") + F.col("_row")).cast("bigint")).drop("_part", "_row", "_before")
 
 
+def total_before(df: DataFrame, order: Sequence[Column], column: str, out_col: str = "before",
+                 partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``column`` over all earlier rows; nulls count as 0."""
+    rows = sort_globally(df, order, partitions)
+    totals, before = [], 0
+    for part, total in sorted(rows.groupBy("_part").agg(F.coalesce(F.sum(column), F.lit(0)).cast("long")).collect()):
+        totals.append((part, before))
+        before += total
+    earlier = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    summed = F.col("_before") + F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    return _with_parts(rows, totals, "_before long").withColumn(out_col, summed).drop("_part", "_row", "_before")
+
+
 def fill_forward(df: DataFrame, order: Sequence[Column], columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Where the first of ``columns`` is null, take all of them from the nearest earlier row that has it.
 

@@ -31,6 +31,12 @@ def test_positions_are_gapless_and_keep_ties_in_source_order(spark, rows):
     assert ordered.number_rows(frame(spark, rows).limit(0), [F.col("t")]).count() == 0
 
 
+def test_totals_of_earlier_rows(spark, rows):
+    got = ordered.total_before(frame(spark, rows), [F.col("i")], "t", partitions=7).orderBy("i").collect()
+    assert [r.before for r in got] == [sum(r[1] for r in rows[:i]) for i in range(len(rows))]
+    assert ordered.total_before(frame(spark, rows).limit(0), [F.col("i")], "t").count() == 0
+
+
 def test_values_are_carried_over_partitions(spark, rows):
     for sparse in (rows, [(g, t, v if i == 250 else None, i) for g, t, v, i in rows]):
         got = ordered.fill_forward(frame(spark, sparse), [F.col("i")], ["v", "g"], partitions=9).orderBy("i").collect()
