@@ -18,9 +18,10 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language can't be told."""
-    found = language.identify(docs, language.train(docs))
+    # The whole row travels as one column, so that the model's columns can't replace its own.
+    found = language.identify(docs.select("text", F.struct("*").alias("document")), language.train(docs))
     kept = found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return kept.select(docs.columns)
+    return kept.select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
