@@ -106,8 +106,8 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``, from its whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0; repeated rows get the same result; an empty
-    table gives no rows; all columns are kept, but for earlier ones of these two names.
+    A text that is null or has no letter is ``und`` with score 0; of equally likely languages the first by name
+    is taken; repeated rows get the same result; an empty table gives no rows; all columns are kept, but for earlier ones of these two names.
     """
     docs = docs.drop("lang_pred", "score")
     held = docs.sparkSession.sparkContext.broadcast(model)
@@ -118,5 +118,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]],
                              "score": np.concatenate([p[1] for p in parts]) if parts else []})
 
-    found = docs.withColumn("_found", predict("text"))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), predict("text").alias("found"))
+    return found.select("row.*", "found.lang_pred", "found.score")

@@ -32,13 +32,16 @@ passage in every document gives no large group.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrasana.operators.ordered import total_before
+
 WIDTH, ANCHOR = 50, 24
 CHUNK_BYTES = 2_000_000
-KNOTS = 64
+MOST_CHUNKS = 4_000_000
 HERE, GONE, DIFFERS = 0, 1, 2
 SENT = "bucket int, chunk int, names binary, stretches binary"
 SETTLED = "chunk int, step int, bucket int, codes binary"
@@ -239,23 +242,28 @@ def without_repeats(docs: pa.Table, codes: pa.Table) -> pa.Table:
                      "others": docs["others"]})
 
 
-def with_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """Add a chunk number that ascends with doc_id; also returns a bound of it.
+def chunk_starts(docs: DataFrame, chunk_bytes: int) -> np.ndarray:
+    """The first doc_id of every chunk, ascending, where chunks are cut by the bytes that lie before a document.
 
-    Some quantiles of doc_id are taken over all rows, and chunks are spread evenly between each two of them.
+    A chunk has at most ``chunk_bytes`` and one document or the rows of one doc_id more, however the ids are spread.
+    Beyond ``MOST_CHUNKS`` chunks (8 TB of text at the usual size) they grow instead, so that this list stays bounded.
     """
-    steps = [i / KNOTS for i in range(KNOTS + 1)]
-    size, knots = docs.select(F.sum(F.octet_length("text")), F.percentile_approx("doc_id", steps, 10_000)).first()
-    knots = sorted(set(knots or []))
-    if len(knots) < 2 or size <= chunk_bytes:
-        return docs.withColumn("chunk", F.lit(0)), 1
-    each = -(-size // ((len(knots) - 1) * chunk_bytes))
-    edges = "array(" + ", ".join(f"{k}L" if k > -(1 << 63) else "bigint('-9223372036854775808')" for k in knots) + ")"
-    range_number = " + ".join(f"int(doc_id >= {k})" for k in knots[1:-1]) or "0"
-    docs = docs.withColumn("chunk", F.expr(range_number)).withColumn("chunk", F.expr(f"""
-        chunk * {each} + int(greatest(0, least({each - 1}, floor(
-            (double(doc_id) - get({edges}, chunk)) / (double(get({edges}, chunk + 1)) - get({edges}, chunk)) * {each}))))"""))
-    return docs, each * (len(knots) - 1)
+    sizes = docs.select("doc_id", F.octet_length("text").alias("bytes"))
+    placed = total_before(sizes, [F.col("doc_id")], "bytes")
+    total = placed.agg(F.max(F.col("before") + F.col("bytes"))).first()[0] or 0
+    chunk = F.floor(F.col("before") / max(chunk_bytes, -(-total // MOST_CHUNKS)))
+    return np.unique(placed.groupBy(chunk).agg(F.min("doc_id").alias("first")).select("first").toPandas()["first"].to_numpy(np.int64))
+
+
+def with_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Add a chunk number that ascends with doc_id; also returns the number of chunks."""
+    starts = chunk_starts(docs, chunk_bytes)
+
+    @F.pandas_udf("int")
+    def chunk(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids.to_numpy(), side="right") - 1)
+
+    return docs.withColumn("chunk", chunk("doc_id")), max(1, len(starts))
 
 
 def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -8,6 +8,9 @@ words differ in one bit, the codeword nearest to either lies within four bits of
 other, and a word has at most six codewords so near. So for two segments A and B each
 fingerprint sends the keys (nearest to A, each near B) and (each near A, nearest to B),
 and fingerprints that should be linked share a key. All that share a key are compared.
+
+A key that very many fingerprints share is split: of every fourth bit, starting at the first
+to the fourth, at least one set has no difference, so equal sets are compared in its place.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,8 @@ MAX_DISTANCE = 3
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 GENERATOR = 0b101011100011  # of the cyclic Golay code
 COMPARED_AT_ONCE = 2048
+LARGEST_KEY = 50_000  # fingerprints
+EVERY_FOURTH_BIT = [0x1111111111111111, 0x2222222222222222, 0x4444444444444444, 0x8888888888888888 - (1 << 64)]
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -121,7 +126,21 @@ def close_pairs(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def links(prints: DataFrame, distance: int) -> DataFrame:
+def split_large_keys(sent: DataFrame, largest: int) -> DataFrame:
+    """Replace keys that over ``largest`` fingerprints share by four finer ones for each fingerprint.
+
+    Finer keys are hashes, so they may meet other keys by chance; that only adds comparisons.
+    """
+    path = work_dir(sent.sparkSession, "large-keys")
+    sent.groupBy("key").count().filter(F.col("count") > largest).select("key", F.lit(True).alias("large")).write.parquet(path)
+    large = sent.sparkSession.read.schema("key int, large boolean").parquet(path)
+    finer = F.array(*[F.hash("key", F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(bits))).bitwiseAND(0x7FFFFFFF)
+                      for i, bits in enumerate(EVERY_FOURTH_BIT)])
+    return sent.join(large, "key", "left").select(
+        F.explode(F.when(F.col("large"), finer).otherwise(F.array("key"))).alias("key"), "fingerprint")
+
+
+def links(prints: DataFrame, distance: int, largest_key: int = LARGEST_KEY) -> DataFrame:
     """Links between different fingerprints (a > b) that join all those within ``distance`` bits of each other."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +187,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
             yield linked(held_keys, held)
 
     sent = prints.select("fingerprint").mapInArrow(send, "key int, fingerprint long")
-    return sent.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
+    return split_large_keys(sent, largest_key).repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
 
 
 def components(spark: SparkSession, pairs: DataFrame) -> DataFrame:

@@ -156,6 +156,25 @@ def test_golay_keys_meet_within_three_bits():
     assert all(set(x) & set(y) for x, y in zip(simhash.keys(a).tolist(), simhash.keys(b).tolist()))
 
 
+def test_large_keys_are_split_without_losing_links(spark):
+    rng = np.random.default_rng(5)
+    third = rng.integers(0, 1 << 21, 3000).astype(np.uint64) << np.uint64(43)  # the other two segments are equal
+    prints = np.unique(np.concatenate([third, third[:300] ^ np.uint64(0b11 << 50), third[300:600] ^ np.uint64(1 << 43 | 1 << 3)]))
+    rows = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fingerprint long")
+    sent = spark.createDataFrame([(7, int(x)) for x in prints.view(np.int64)], "key int, fingerprint long")
+    sizes = [r["count"] for r in simhash.split_large_keys(sent, 500).groupBy("key").count().collect()]
+    assert max(sizes) < 500 and sum(sizes) == 4 * len(prints)
+
+    def groups(pairs):
+        a, b = (np.array([p[i] for p in pairs], np.int64).view(np.uint64) for i in (0, 1))
+        return {k: v for k, v in zip(*(x.tolist() for x in simhash.roots(a, b)))}
+
+    x, y = np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3, 1))
+    want = groups(list(zip(prints[x].view(np.int64).tolist(), prints[y].view(np.int64).tolist())))
+    for largest in (500, 10 ** 6):
+        assert groups([tuple(r) for r in simhash.links(rows, 3, largest).collect()]) == want
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     model = language.train(docs.where("doc_id % 5 > 0"))
@@ -294,6 +313,45 @@ def test_repeats_against_all_passages(docs, texts, chunk_bytes):
         assert sum(s.length for s in got[i].removed) == sum(covered)
 
 
+def test_chunks_are_bounded_where_ids_are_crowded(spark, monkeypatch):
+    ids = [*range(0, 10 ** 15, 10 ** 13), *range(5 * 10 ** 14 + 1, 5 * 10 ** 14 + 2001)]
+    rows = spark.createDataFrame([(i, "x" * (50 + i % 50)) for i in ids], "doc_id long, text string").repartition(5)
+    chunked, chunks = repeats.with_chunks(rows, 2000)
+    found = chunked.groupBy("chunk").agg(F.sum(F.length("text")).alias("bytes"), F.min("doc_id").alias("low"),
+                                         F.max("doc_id").alias("high")).orderBy("chunk").collect()
+    assert [r.chunk for r in found] == list(range(chunks)) and max(r.bytes for r in found) < 2100
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+    monkeypatch.setattr(repeats, "MOST_CHUNKS", 10)
+    assert 1 < repeats.with_chunks(rows, 2000)[1] <= 10
+
+
+def test_pipeline_drops_planted_copies_and_keeps_clashing_columns(spark, small_dir):
+    table = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    random.seed(3)
+    words = [f"{a}{b}" for a in ("river", "stone", "light", "garden", "market") for b in ("", "s", "side", "work", "less", "man")]
+    say = lambda n: " ".join(random.choice(words) for _ in range(n))
+    passage, near, alone = say(60), say(900).split(), say(300)
+    changed = " ".join([*near[:450], "changed", *near[451:]])
+    texts = {1: alone, 2: "copy " + alone[::-1], 3: "copy " + alone[::-1], 4: " ".join(near), 5: changed,
+             6: say(200) + " " + passage, 7: say(150) + " " + passage + " " + say(150)}
+    made = spark.createDataFrame([(-i, t, "en", 0.25, "mine") for i, t in texts.items()],
+                                 "doc_id long, text string, lang string, score double, lang_pred string")
+    docs = made.unionByName(table.select("doc_id", "text", "lang", F.lit(0.25).alias("score"), F.lit("mine").alias("lang_pred")))
+    docs = docs.persist()
+    steps = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        path = work_dir(spark, "test-stage")
+        stage(spark, docs, small_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        assert docs.filter("score <> 0.25 OR lang_pred <> 'mine'").isEmpty(), name
+        steps[name] = {-r.doc_id: r.text for r in docs.filter("doc_id < 0").collect()}
+    assert steps["language identification"] == texts
+    assert set(steps["exact deduplication"]) == {1, 2, 4, 5, 6, 7}
+    assert set(steps["near-duplicate removal"]) == {1, 2, 5, 6, 7}
+    kept = steps["repeated-passage removal"]
+    assert kept[1] == alone and kept[7] == texts[7] and passage not in kept[6] and kept[6].startswith(texts[6][:800])
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, docs, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
     for rows in (docs, docs.limit(0)):
