@@ -57,6 +57,19 @@ def test_running_means_of_groups_that_cross_partitions(spark, rows):
             assert close(found[i], sum(seen) / len(seen), 1e-9) if seen else found[i] is None
 
 
+def test_running_means_keep_the_number_of_partitions_asked_for(spark, rows):
+    got = ordered.running_mean(frame(spark, rows), ["g"], [F.col("t"), F.col("i")], "v", partitions=40)
+    assert got.rdd.getNumPartitions() >= 30  # small partitions aren't joined, so a task sorts no more rows
+
+
+def test_tasks_of_temperature_to_date_grow_in_number(spark, small_dir, monkeypatch):
+    series = RawTables(spark, small_dir).daily_series
+    monkeypatch.setattr(daily, "DAYS_PER_TASK", 200)
+    assert daily.temperature_to_date(series).rdd.getNumPartitions() >= 20
+    none = daily.temperature_to_date(series.limit(0))
+    assert none.count() == 0 and none.columns == ["stateabbr", "placename", "day", "temperature", "temperature_to_date"]
+
+
 def test_temperature_to_date_against_plain_python(spark, small_dir):
     series = RawTables(spark, small_dir).daily_series
     latest = {}
