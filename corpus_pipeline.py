@@ -18,10 +18,11 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language can't be told."""
-    # The whole row travels as one column, so that the model's columns can't replace its own.
-    found = language.identify(docs.select("text", F.struct("*").alias("document")), language.train(docs))
+    # The other columns travel as one, so that the model's can't replace them. The text travels once.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = language.identify(docs.select("text", others.alias("document")), language.train(docs))
     kept = found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return kept.select("document.*")
+    return kept.select("text", "document.*").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ SIZES = (1, 2, 3)
 FEATURE_BITS = 16
 SMOOTHING = 0.1
 TRAINING_ROWS = 20_000
+BYTES_AT_ONCE = 200_000
 UNKNOWN = "und"
 
 
@@ -48,6 +49,14 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return found.ravel(), sizes * len(SIZES)
 
 
+def few_at_once(texts: pa.Array) -> Iterator[list[str | None]]:
+    """All texts in order, in lists of about ``BYTES_AT_ONCE``, as their n-grams take some fifty times the memory."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(before // BYTES_AT_ONCE, prepend=-1)).tolist()
+    for a, b in zip(edges, [*edges[1:], len(texts)]):
+        yield texts.slice(a, b - a).to_pylist()
+
+
 class LanguageModel:
     """Log-probabilities of n-grams by language; its size is bounded by the number of hash values and languages."""
 
@@ -84,8 +93,8 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
         counts: dict[str, np.ndarray] = {}
         documents: dict[str, int] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500).to_pandas()
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100).to_pandas()
                 for language, texts in part.groupby("lang")["text"]:
                     new = np.bincount(features(texts.tolist())[0], minlength=1 << FEATURE_BITS)
                     counts[language] = counts.get(language, 0) + new
@@ -112,11 +121,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        parts = [held.value.predict(texts.iloc[at:at + 500].tolist()) for at in range(0, len(texts), 500)]
-        return pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]],
-                             "score": np.concatenate([p[1] for p in parts]) if parts else []})
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = [held.value.predict(part) for part in few_at_once(texts)]
+        return pa.StructArray.from_arrays([pa.array([x for p in parts for x in p[0]], pa.string()),
+                                           pa.array([x for p in parts for x in p[1].tolist()], pa.float64())],
+                                          ["lang_pred", "score"])
 
     found = docs.select(F.struct("*").alias("row"), predict("text").alias("found"))
     return found.select("row.*", "found.lang_pred", "found.score")

@@ -32,7 +32,6 @@ passage in every document gives no large group.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +46,19 @@ SENT = "bucket int, chunk int, names binary, stretches binary"
 SETTLED = "chunk int, step int, bucket int, codes binary"
 
 
-def mixed(a: np.ndarray, b: np.ndarray | int = 0) -> np.ndarray:
-    """A 64-bit name for each pair of names."""
+def mixed(a: np.ndarray, b: np.ndarray | int = 0, later: int = 0) -> np.ndarray:
+    """A 64-bit name for each pair of names, where the second lies ``later`` places on and is 0 beyond the end."""
     x = a * np.uint64(0x9E3779B97F4A7C15)
     x ^= x >> np.uint64(32)
-    x += b
+    if later:
+        x[:-later] += b[later:]
+    else:
+        x += b
     x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(29)
     return x
 
 
-def ahead(names: np.ndarray, by: int) -> np.ndarray:
-    """For each place, the name of the place that many bytes later, or 0 beyond the end."""
-    return np.concatenate([names[by:], np.zeros(min(by, len(names)), names.dtype)])
-
-
 class Suffixes:
     """The buckets of one chunk's suffixes and the stretches of passages that share an anchor."""
 
@@ -76,34 +73,40 @@ class Suffixes:
         for shift in range(8):
             part = np.frombuffer(raw, "<u8", (size + 8 - shift) // 8, shift)
             first[shift::8][:len(part)] = part
+        # Each of these arrays has eight times the size of the texts, so none is kept longer than it is needed.
         bucket_8 = mixed(first[:size])
-        bucket_16 = mixed(bucket_8, ahead(bucket_8, 8))
-        bucket_24 = mixed(bucket_16, ahead(bucket_8, 16))
-        bucket_32 = mixed(bucket_16, ahead(bucket_16, 16))
-        self.passages = mixed(bucket_32, ahead(bucket_32, WIDTH - 32))
-        del first, bucket_8, bucket_16, bucket_32
+        del first
+        bucket_16 = mixed(bucket_8, bucket_8, 8)
+        bucket_24 = mixed(bucket_16, bucket_8, 16)
+        del bucket_8
+        bucket_32 = mixed(bucket_16, bucket_16, 16)
+        del bucket_16
+        self.passages = mixed(bucket_32, bucket_32, WIDTH - 32)
+        del bucket_32
 
         # The anchor of each passage: the least of its strings' hashes, the leftmost of equals.
-        least = (bucket_24 & np.uint64(0xFFFFFFFF00000000)) | np.arange(size, dtype=np.uint64)
+        least = bucket_24 & np.uint64(0xFFFFFFFF00000000)
+        least |= np.arange(size, dtype=np.uint64)
         choices, reach = WIDTH - ANCHOR + 1, 1
         while 2 * reach <= choices:
             np.minimum(least[:-reach], least[reach:], out=least[:-reach])
             reach *= 2
         rest = choices - reach
         if rest and size > rest:
-            least = np.minimum(least[:-rest], least[rest:])
-        counts = np.maximum(sizes - WIDTH + 1, 0)
-        document = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-        places = np.arange(len(document)) + np.repeat(self.starts - np.cumsum(counts) + counts, counts)
-        anchors = (least[places] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            np.minimum(least[:-rest], least[rest:], out=least[:-rest])
+        least &= np.uint64(0xFFFFFFFF)
+        # The last places of a document start no passage, so they part its stretches from those of the next one.
+        whole = np.zeros(size + 1, np.int8)
+        long = sizes >= WIDTH
+        whole[self.starts[long]] = 1
+        whole[self.ends[long] - WIDTH + 1] = -1
+        whole = np.cumsum(whole, dtype=np.int8)[:size].astype(bool)
+        same = whole[1:] & whole[:-1] & (least[1:] == least[:-1])  # one stretch has this place and the next
+        self.first = np.flatnonzero(whole & ~np.append(False, same)[:size])  # of each stretch, the first passage,
+        self.last = np.flatnonzero(whole & ~np.append(same, False)[:size])   # the last one
+        self.document = documents[np.searchsorted(self.ends, self.first, side="right")]
+        anchor = least[self.first].astype(np.int64)
         del least
-        new = np.ones(len(places), bool)
-        new[1:] = (np.diff(anchors) != 0) | (np.diff(document) != 0)
-        edges = np.flatnonzero(new)
-        self.first = places[edges]                                     # of each stretch, the first passage,
-        self.last = places[np.append(edges[1:], len(places))[:len(edges)] - 1]  # the last one
-        self.document = documents[document[edges]]
-        anchor = anchors[edges]
         self.anchor = mixed(bucket_24[anchor])  # and its anchor's bucket, named anew as least hashes are uneven
         shape = ((self.last - self.first) << 8 | anchor - self.first).astype(np.uint64)
         self.stretch = mixed(mixed(self.passages[self.first], self.passages[self.last]), shape)
@@ -256,14 +259,16 @@ def chunk_starts(docs: DataFrame, chunk_bytes: int) -> np.ndarray:
 
 
 def with_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """Add a chunk number that ascends with doc_id; also returns the number of chunks."""
-    starts = chunk_starts(docs, chunk_bytes)
+    """Add a chunk number that ascends with doc_id; also returns the number of chunks.
 
-    @F.pandas_udf("int")
-    def chunk(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts, ids.to_numpy(), side="right") - 1)
-
-    return docs.withColumn("chunk", chunk("doc_id")), max(1, len(starts))
+    A binary search counts the starts up to a doc_id. A Python function would need the texts held back in memory meanwhile.
+    """
+    starts = chunk_starts(docs, chunk_bytes)
+    held = F.split(F.lit(",".join(map(str, starts.tolist()))), ",").cast("array<long>") if len(starts) else F.array().cast("array<long>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(1, len(starts).bit_length())))])
+    found = F.aggregate(steps, F.lit(0), lambda count, step: F.when(
+        F.get(held, count + step - 1) <= F.col("doc_id"), count + step).otherwise(count))
+    return docs.withColumn("chunk", found - 1), max(1, len(starts))
 
 
 def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
