license_notices: join the words of the texts without shuffling them

Symptom: the query shuffled 577 MB for 0.51 GB of documents.
Evidence: four exchanges of 137 to 143 MB each carried every known word: three to join small fixed tables of phrases and templates, one to look at candidate blocks.
Fix: the fixed tables are broadcast, as they don't grow with the texts, and documents without a template's rarest words are left out before the words are exchanged.
Effect: at 0.6 GB of input CPU 427 -> 393 s, shuffle 0.70 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 106 MB; at 6 GB of input CPU 1978 -> 1689 s, shuffle 5.61 -> 0.24 GB, spill 0.68 -> 0.00 GB, read 7.86 -> 7.86 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 2114 -> 167 MB; with hot keys, at 0.6 GB of input CPU 338 -> 277 s, shuffle 0.35 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 107 MB.

@@ -44,45 +44,55 @@ def known_words(docs: DataFrame, wanted: Sequence[str]) -> DataFrame:
                        F.filter(placed, lambda hit: hit["word"].isin(list(wanted))).alias("hits")).drop("_words")
 
 
+def word_places(rows: DataFrame) -> DataFrame:
+    """The ``hits`` of all rows: row, ``word`` and ``place``."""
+    return rows.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
+
+
 def phrase_places(hits: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
     """Per row and label, all places where the phrase's words stand one after the other: ``label``, ``start``."""
     spark = hits.sparkSession
     parts = [(p, label, i, word, len(p.split())) for p, label in phrases.items() for i, word in enumerate(p.split())]
     parts = spark.createDataFrame(parts, "phrase string, label string, i int, word string, size int")
-    starts = hits.join(parts, "word").groupBy("row", "phrase", "label", "size", (F.col("place") - F.col("i")).alias("start"))
+    start = (F.col("place") - F.col("i")).alias("start")
+    starts = hits.join(F.broadcast(parts), "word").groupBy("row", "phrase", "label", "size", start)
     return starts.count().where(F.col("count") == F.col("size")).select("row", "label", F.col("start").cast("long"))
 
 
-def similar_blocks(hits: DataFrame, templates: Mapping[str, str], containment: float) -> DataFrame:
+def similar_blocks(rows: DataFrame, templates: Mapping[str, str], containment: float) -> DataFrame:
     """Per row and template, the blocks that have at least the share ``containment`` of the template's different words.
 
     A template of n words is looked for in blocks of 2n words that begin every n words, so any n words lie whole in
-    a block. Returns row, label, ``block`` and ``score`` (the share).
+    a block. Only rows with a word of some template's prefix are looked at, and the templates' tables are broadcast, as
+    they don't grow with the texts. Returns row, label, ``block`` and ``score`` (the share).
     """
-    spark = hits.sparkSession
+    spark = rows.sparkSession
     # At most one row per word of the templates, so the driver can order them.
-    frequency = {r.word: r["count"] for r in hits.groupBy("word").count().collect()}
+    frequency = {r.word: r["count"] for r in word_places(rows).groupBy("word").count().collect()}
     rank = {w: i for i, w in enumerate(sorted({w for t in templates.values() for w in t.split()},
                                               key=lambda w: (frequency.get(w, 0), w)))}
-    rows = []
+    known, rare = [], set()
     for label, text in templates.items():
-        ordered = sorted({rank[w] for w in text.split()})
-        rows.append((label, ordered, math.ceil(containment * len(ordered) - 1e-9), len(text.split())))
-    known = spark.createDataFrame(rows, "label string, template array<int>, least int, step int")
+        ordered = sorted(set(text.split()), key=rank.get)
+        least = math.ceil(containment * len(ordered) - 1e-9)
+        known.append((label, [rank[w] for w in ordered], least, len(text.split())))
+        rare |= set(ordered[:len(ordered) - least + 1])
+    known = spark.createDataFrame(known, "label string, template array<int>, least int, step int")
     ranks = spark.createDataFrame(list(rank.items()), "word string, rank int")
-    places = hits.join(ranks, "word").select("row", "place", "rank")
+    possible = rows.where(F.exists("hits", lambda hit: hit["word"].isin(sorted(rare))))
+    places = word_places(possible).join(F.broadcast(ranks), "word").select("row", "place", "rank")
 
     blocks = F.expr("filter(array(place div step, place div step - 1), b -> b >= 0)")
     prefix = known.withColumn("rank", F.explode(F.expr("slice(template, 1, size(template) - least + 1)")))
-    candidates = places.join(prefix, "rank").select("row", "label", F.explode(blocks).alias("block")).distinct()
+    candidates = places.join(F.broadcast(prefix), "rank").select("row", "label", F.explode(blocks).alias("block")).distinct()
     path = work_dir(spark, "license-candidates")
     candidates.write.parquet(path)
     candidates = spark.read.parquet(path)
 
-    near = places.join(candidates.join(known.select("label", "step"), "label"), "row")
+    near = places.join(candidates.join(F.broadcast(known.select("label", "step")), "label"), "row")
     near = near.where("place >= block * step AND place < (block + 2) * step")
-    found = near.groupBy("row", "label", "block").agg(F.sort_array(F.collect_set("rank")).alias("words")).join(known, "label")
-    found = found.where("size(words) >= least")  # length filter
+    found = near.groupBy("row", "label", "block").agg(F.sort_array(F.collect_set("rank")).alias("words"))
+    found = found.join(F.broadcast(known), "label").where("size(words) >= least")  # length filter
     first = F.expr("filter(template, r -> array_contains(words, r))[0]")
     after = F.least(F.size("template") - F.array_position("template", first), F.size("words") - F.array_position("words", first))
     found = found.where(after + 1 >= F.col("least"))  # positional filter
@@ -107,11 +117,10 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     known_words(docs.select("doc_id", "text"), wanted).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "hits").write.parquet(path)
     rows = spark.read.parquet(path)
-    hits = rows.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
-    places = phrase_places(hits, phrases).groupBy("row").agg(
+    places = phrase_places(word_places(rows), phrases).groupBy("row").agg(
         F.count("*").alias("n_base"), F.min("start").alias("first_word"), F.max("start").alias("last_word"),
         F.collect_set("label").alias("base"))
-    notices = similar_blocks(hits, templates, containment).groupBy("row").agg(
+    notices = similar_blocks(rows, templates, containment).groupBy("row").agg(
         F.collect_set("label").alias("similar"), F.max("score").alias("best"))
     none = F.array().cast("array<string>")
     joined = rows.drop("hits").join(places, "row", "left").join(notices, "row", "left")

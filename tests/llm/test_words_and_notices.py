@@ -158,3 +158,14 @@ def test_notices_against_brute_force(spark):
         assert g[:-1] == w[:-1] and abs(g[-1] - w[-1]) < 1e-9, (g, w)
     assert len({r.labels for r in got}) > 6
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_notices_shuffle_by_row_alone(spark):
+    notice = licenses.TEMPLATES["gpl-3.0"]
+    rows = [(1, notice), (1, notice), (2, "the work is the work"), (3, None), (None, "CC BY"), (None, "")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(r.doc_id), r.labels) for r in found.collect()) == [
+        ("1", "gpl,gpl-3.0"), ("1", "gpl,gpl-3.0"), ("2", ""), ("3", ""), ("None", ""), ("None", "cc-by")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"row"}
+    assert "exists(hits" in plan  # rows without a rare word of a template are left out first
